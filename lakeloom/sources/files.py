@@ -49,3 +49,12 @@ def read_json_documents(spark: SparkSession, path: str, schema: StructType | str
         .option("mode", "FAILFAST")
         .json(path)
     )
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching exactly table ``name`` of a folder of Parquet tables.
+
+    File-stream sources need a folder or a glob; this lets a stream read one
+    table (a single file or a folder of part files) as its input.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
