@@ -12,6 +12,8 @@ tables, for users who query through SQL.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -307,6 +309,18 @@ VIEW_QUERIES = {
 }
 
 
+def _table_location(spark: SparkSession, qualified: str) -> str | None:
+    """Location of an existing table, or None when the table does not exist."""
+    if not spark.catalog.tableExists(qualified):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def _same_path(a: str, b: str) -> bool:
+    return urlparse(a).path.rstrip("/") == urlparse(b).path.rstrip("/")
+
+
 def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -322,16 +336,24 @@ def setup_catalog(
     over existing folders (header lines skipped, data left in place) and the five
     report views; return ``object_name, object_kind, row_count`` per object.
 
-    Tables are created only when missing and views are replaced, so a rerun
-    changes nothing. The views rank small per-airport aggregates.
+    Tables are created when missing (or re-pointed when they cover another
+    folder) and views are replaced, so a rerun changes nothing. The views rank
+    small per-airport aggregates.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, ddl, path in (
         ("flights", FLIGHTS_DDL, flights_csv_path),
         ("airports", AIRPORTS_DDL, airports_csv_path),
     ):
+        current = _table_location(spark, f"{database}.{name}")
+        if current is not None and _same_path(current, path):
+            continue
+        if current is not None:
+            # An external table over another folder: only its definition is
+            # dropped, the files stay where they are.
+            spark.sql(f"DROP TABLE {database}.{name}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING csv "
+            f"CREATE TABLE {database}.{name} ({ddl}) USING csv "
             f"OPTIONS (header 'true', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
             f"LOCATION {_sql_string(path)}"
         )

@@ -37,7 +37,7 @@ FROM topic_log GROUP BY 1, 2
 # Book fields decoded from the JSON messages of topic 'books'.
 BOOKS_DECODE_MESSAGES_SQL = """
 WITH b AS (SELECT "partition", "offset", value,
-                  json_valid(value) AND json_type(value) = 'OBJECT' AS is_object
+                  CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
            FROM topic_log WHERE topic = 'books')
 SELECT "partition", "offset",
        CASE WHEN is_object THEN json_extract_string(value, '$.name') END AS name,
