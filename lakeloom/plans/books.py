@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.text import split_lines
 from lakeloom.session import scratch_path
 from lakeloom.sinks.topics import publish
-from lakeloom.sources.files import read_table
+from lakeloom.plans import topics
 
 # Output column and the CSV header name it is taken from.
 BOOK_COLUMNS = (
@@ -116,4 +116,4 @@ def decode_frame(records: DataFrame, topic: str = "books") -> DataFrame:
 
 def books_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the JSON book messages of the books topic back into columns."""
-    return decode_frame(read_table(spark, data_dir, "topic_log"))
+    return decode_frame(topics.topic_log(spark, data_dir, "books"))

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import maybe_broadcast
 from lakeloom.operators.ranking import top_n_per_group
-from lakeloom.sources.files import read_table
+from lakeloom.sources.files import table_path
+from lakeloom.sources.topics import read_topic_batch
+
+
+def topic_log(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """Bounded read, earliest to latest offset, of the record table ``topic_log``
+    of a folder of Parquet tables (``topic=None`` keeps every topic)."""
+    return read_topic_batch(spark, topic, fmt="parquet", path=table_path(data_dir, "topic_log"))
 
 
 def tail_frame(records: DataFrame, topic: str = "books", n: int = 5) -> DataFrame:
@@ -37,7 +44,7 @@ def tail_frame(records: DataFrame, topic: str = "books", n: int = 5) -> DataFram
 
 def books_topic_tail(spark: SparkSession, data_dir: str, topic: str = "books", n: int = 5) -> DataFrame:
     """The last five messages of each partition of a topic, newest first."""
-    return tail_frame(read_table(spark, data_dir, "topic_log"), topic, n)
+    return tail_frame(topic_log(spark, data_dir, topic), topic, n)
 
 
 def last_offsets_frame(records: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def last_offsets_frame(records: DataFrame) -> DataFrame:
 
 def topic_last_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest offset of every topic partition."""
-    return last_offsets_frame(read_table(spark, data_dir, "topic_log"))
+    return last_offsets_frame(topic_log(spark, data_dir))
 
 
 def reference_range_frame(records: DataFrame, topic: str = "books", n: int = 5) -> DataFrame:
@@ -66,7 +73,7 @@ def topic_tail_reference_range(
     spark: SparkSession, data_dir: str, topic: str = "books", n: int = 5
 ) -> DataFrame:
     """The window ``last - n <= offset < last`` of each partition of a topic."""
-    return reference_range_frame(read_table(spark, data_dir, "topic_log"), topic, n)
+    return reference_range_frame(topic_log(spark, data_dir, topic), topic, n)
 
 
 def partition_summary_frame(records: DataFrame) -> DataFrame:
@@ -96,4 +103,4 @@ def partition_summary_frame(records: DataFrame) -> DataFrame:
 
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message counts, offset range and offset gaps per topic partition."""
-    return partition_summary_frame(read_table(spark, data_dir, "topic_log"))
+    return partition_summary_frame(topic_log(spark, data_dir))
