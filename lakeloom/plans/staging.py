@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import line_count, split_lines, utf8_length
-from lakeloom.operators.joins import maybe_broadcast
 from lakeloom.session import scratch_path
 from lakeloom.sources.files import read_table
 
@@ -93,18 +92,14 @@ def merged_lines_frame(files: DataFrame) -> DataFrame:
     """``dir, line_no, line``: the selected files of each directory merged in
     file-name order (byte order), each file's lines in order.
 
-    Each file's starting position comes from a running sum over one small row
-    per file, which is joined back to the lines; no file content is shuffled to
-    compute it.
+    Lines are split next to the file that holds them, then hash-partitioned by
+    directory once; the numbering runs inside that partitioning, which is also
+    the one the single-file-per-directory write needs, so file contents are read
+    once and shuffled once.
     """
-    chosen = selected(files)
-    sizes = chosen.select("dir", "file_name", line_count(F.col("content")).alias("n"))
-    earlier = Window.partitionBy("dir").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("dir", "file_name", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    lines = file_lines(chosen)
-    return lines.join(maybe_broadcast(starts), ["dir", "file_name"]).select(
-        "dir", (F.col("start") + F.col("file_line")).cast("long").alias("line_no"), "line"
-    )
+    lines = file_lines(selected(files)).repartition("dir")
+    in_dir = Window.partitionBy("dir").orderBy("file_name", "file_line")
+    return lines.select("dir", F.row_number().over(in_dir).cast("long").alias("line_no"), "line")
 
 
 def compact(files: DataFrame, target: str) -> DataFrame:
@@ -116,8 +111,7 @@ def compact(files: DataFrame, target: str) -> DataFrame:
     """
     merged = merged_lines_frame(files)
     (
-        merged.repartition("dir")
-        .sortWithinPartitions("dir", "line_no")
+        merged.sortWithinPartitions("dir", "line_no")
         .select("dir", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

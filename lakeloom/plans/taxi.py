@@ -355,10 +355,11 @@ def approx_distinct_pickup_seconds(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def distinct_trips_frame(trips: DataFrame) -> DataFrame:
-    """One row per trip id. Repeated deliveries are identical rows, so any copy
-    is the trip; copies are first merged inside each input partition, so even a
-    trip delivered very many times moves only once per partition."""
-    return trips.dropDuplicates(["trip_id"])
+    """One row per trip id. Repeated deliveries are identical rows, so the
+    distinct rows are exactly one per trip; a hash aggregate on whole rows merges
+    copies inside each input partition first, so even a trip delivered very many
+    times moves only once per partition."""
+    return trips.distinct()
 
 
 def trips_dedup(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

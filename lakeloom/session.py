@@ -62,8 +62,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="lakeloom-ckpt-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     return sc.getCheckpointDir()
 
 
