@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import collections
+import csv
 import datetime as dt
+import io
 import json
 
+import duckdb
 import pytest
 
 from lakeloom.plans import books, topics, topics_sql
@@ -106,3 +110,25 @@ def test_decode_non_object_gives_nulls(spark, folder):
     rows = {r["offset"]: r for r in books.books_decode_messages(spark, str(folder)).where("partition = 2").collect()}
     assert rows[0]["name"] == "x" and rows[0]["year"] == "2014" and rows[0]["author"] is None
     assert all(rows[1][c] is None for c in ("name", "author", "genre"))
+
+
+def test_parse_matches_python_csv_on_the_book_table(spark, data_root, tmp_path):
+    table = data_root / "odd" / "book_csv.parquet"
+    rows = duckdb.execute(f"SELECT file_name, line FROM '{table}' ORDER BY file_name, line_no").fetchall()
+    files = collections.defaultdict(list)
+    for name, line in rows:
+        files[name].append(line)
+    want = collections.Counter()
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+        records = list(csv.reader(io.StringIO("\n".join(lines) + "\n")))
+        header = records[0]
+        for record in records[1:]:
+            want[
+                tuple(
+                    record[header.index(h)] if h in header and header.index(h) < len(record) else ""
+                    for _, h in books.BOOK_COLUMNS
+                )
+            ] += 1
+    got = collections.Counter(tuple(r) for r in books.parse_books(spark, str(tmp_path)).collect())
+    assert got == want
