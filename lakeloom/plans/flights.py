@@ -188,7 +188,8 @@ def flight_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_stats_frame(flights: DataFrame) -> DataFrame:
     """Departure delay statistics per carrier code (trimmed, upper-cased)."""
-    return flights.groupBy(F.upper(F.trim(F.col("Carrier"))).alias("carrier")).agg(
+    code = F.upper(F.regexp_replace(F.col("Carrier"), r"^\s+|\s+$", ""))
+    return flights.groupBy(code.alias("carrier")).agg(
         F.count(F.lit(1)).alias("flights"),
         F.count(F.when(F.col("DepDelay").isNull(), F.lit(1))).alias("cancelled"),
         F.avg("DepDelay").alias("avg_depdelay"),
