@@ -52,14 +52,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads the session's checkpoint directory (``spark.checkpoint.dir``). Only
-    when none is configured, as in a bare local session, a private folder is
-    created and registered so that ``DataFrame.checkpoint`` works.
+    when none is configured and the session runs in local mode, as in tests, a
+    private folder is created and registered so that ``DataFrame.checkpoint``
+    works; on a cluster a missing setting is an error.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is None:
+        if not configured:
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
     elif sc.master.startswith("local"):
