@@ -8,10 +8,9 @@ not gather them in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import maybe_broadcast
 from lakeloom.operators.ranking import top_n_per_group
 from lakeloom.sources.files import table_path
 from lakeloom.sources.topics import read_topic_batch
@@ -59,11 +58,17 @@ def topic_last_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_range_frame(records: DataFrame, topic: str = "books", n: int = 5) -> DataFrame:
     """Messages with ``last - n <= offset < last`` per partition of ``topic``,
-    where ``last`` is the partition's newest offset (itself left out)."""
-    chosen = records.where(F.col("topic") == F.lit(topic))
-    last = maybe_broadcast(last_offsets_frame(chosen))
+    where ``last`` is the partition's newest offset (itself left out).
+
+    Offsets are unique within a partition, so the window lies inside the n + 1
+    newest messages: a per-partition top-(n + 1), limited on the map side, finds
+    them in one scan, and the newest of those is ``last``.
+    """
+    chosen = records.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value")
+    newest = top_n_per_group(chosen, ["topic", "partition"], [F.desc("offset")], n + 1, name="position")
+    last = F.max("offset").over(Window.partitionBy("topic", "partition"))
     return (
-        chosen.join(last, ["topic", "partition"])
+        newest.withColumn("last_offset", last)
         .where((F.col("offset") >= F.col("last_offset") - n) & (F.col("offset") < F.col("last_offset")))
         .select("topic", "partition", "offset", "value")
     )
