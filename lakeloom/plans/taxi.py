@@ -427,7 +427,7 @@ def trips_partitioned_write(spark: SparkSession, data_dir: str, output_path: str
     dated = distinct_trips_frame(read_table(spark, data_dir, "trips")).withColumn(
         "pickup_date", utc_date(F.col(PICKUP))
     )
-    write_partitioned(dated, out, ["pickup_date"], spread_cols=["trip_id"])
+    write_partitioned(dated, out, ["pickup_date"], sort_cols=["trip_id"])
     return (
         spark.read.parquet(out)
         .groupBy(F.col("pickup_date").cast("date").alias("pickup_date"))
