@@ -433,3 +433,17 @@ def trips_partitioned_write(spark: SparkSession, data_dir: str, output_path: str
         .groupBy(F.col("pickup_date").cast("date").alias("pickup_date"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def payment_summary_frame(trips: DataFrame) -> DataFrame:
+    """``payment_type, trips, mean_fare, mean_total`` over distinct trips."""
+    return distinct_trips_frame(trips).groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("fare_amount").alias("mean_fare"),
+        F.avg("total_amount").alias("mean_total"),
+    )
+
+
+def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean fare and mean total amount per payment type, each trip once."""
+    return payment_summary_frame(read_table(spark, data_dir, "trips"))

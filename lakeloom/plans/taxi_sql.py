@@ -121,3 +121,9 @@ TRIPS_PER_PICKUP_DATE_SQL = """
 SELECT CAST(timezone('UTC', tpep_pickup_datetime) AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS rows
 FROM (SELECT DISTINCT * FROM trips) GROUP BY 1
 """
+
+# Trips, mean fare and mean total per payment type over distinct trips.
+PAYMENT_TYPE_SUMMARY_SQL = """
+SELECT payment_type, CAST(count(*) AS BIGINT) AS trips, avg(fare_amount) AS mean_fare, avg(total_amount) AS mean_total
+FROM (SELECT DISTINCT * FROM trips) GROUP BY payment_type
+"""

@@ -16,3 +16,8 @@ FROM s
 
 # Every user row exactly once.
 ALL_USERS_SQL = "SELECT user_id, login, email, country_code, status, created_at FROM users"
+
+# Users per country code and status.
+USERS_BY_COUNTRY_STATUS_SQL = """
+SELECT country_code, status, CAST(count(*) AS BIGINT) AS users FROM users GROUP BY 1, 2
+"""

@@ -62,6 +62,7 @@ CASES = [
     (taxi.borough_top_times, taxi_sql.BOROUGH_TOP_TIMES_SQL),
     (taxi.hourly_trip_counts, taxi_sql.HOURLY_TRIP_COUNTS_SQL),
     (taxi.trips_enriched, taxi_sql.TRIPS_ENRICHED_SQL),
+    (taxi.payment_type_summary, taxi_sql.PAYMENT_TYPE_SUMMARY_SQL),
 ]
 
 
