@@ -1,4 +1,4 @@
-"""Reference SQL for the flower jobs whose results do not depend on the fitted
+"""SQL stating the expected results of the flower jobs whose results do not depend on the fitted
 model, written for DuckDB over the views ``flower_libsvm`` and ``topic_log``."""
 
 # A saved and reloaded model agrees on every line.

@@ -1,4 +1,4 @@
-"""Reference SQL for the country queries, written for DuckDB over a table
+"""SQL stating the expected results of the country queries, written for DuckDB over a table
 registered as the view ``countries``."""
 
 # One flat row per country.

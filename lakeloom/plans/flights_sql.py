@@ -1,4 +1,4 @@
-"""Reference SQL for the flight reports, written for DuckDB over tables
+"""SQL stating the expected results of the flight reports, written for DuckDB over tables
 registered as views named ``flights`` and ``airports``."""
 
 _ORIGIN = "FROM flights f JOIN airports ap ON f.OriginAirportID = ap.airport_id"

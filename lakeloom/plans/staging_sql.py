@@ -1,4 +1,4 @@
-"""Reference SQL for the staging-directory jobs, written for DuckDB over the file
+"""SQL stating the expected results of the staging-directory jobs, written for DuckDB over the file
 listing registered as the view ``staged_files``."""
 
 _LINES = """CASE WHEN content = '' THEN []::VARCHAR[]

@@ -1,4 +1,4 @@
-"""Reference SQL for the taxi reports, written for DuckDB over tables registered
+"""SQL stating the expected results of the taxi reports, written for DuckDB over tables registered
 as views named ``trips`` and ``zones``. Tests run each statement and compare its
 rows with the Spark job's result."""
 

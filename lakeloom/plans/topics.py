@@ -56,7 +56,7 @@ def topic_last_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_offsets_frame(topic_log(spark, data_dir))
 
 
-def reference_range_frame(records: DataFrame, topic: str = "books", n: int = 5) -> DataFrame:
+def window_before_newest_frame(records: DataFrame, topic: str = "books", n: int = 5) -> DataFrame:
     """Messages with ``last - n <= offset < last`` per partition of ``topic``,
     where ``last`` is the partition's newest offset (itself left out).
 
@@ -74,11 +74,11 @@ def reference_range_frame(records: DataFrame, topic: str = "books", n: int = 5)
     )
 
 
-def topic_tail_reference_range(
+def window_before_newest(
     spark: SparkSession, data_dir: str, topic: str = "books", n: int = 5
 ) -> DataFrame:
     """The window ``last - n <= offset < last`` of each partition of a topic."""
-    return reference_range_frame(topic_log(spark, data_dir, topic), topic, n)
+    return window_before_newest_frame(topic_log(spark, data_dir, topic), topic, n)
 
 
 def partition_summary_frame(records: DataFrame) -> DataFrame:

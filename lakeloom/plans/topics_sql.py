@@ -1,4 +1,4 @@
-"""Reference SQL for topic inspection and book-message decoding, written for
+"""SQL stating the expected results of topic inspection and book-message decoding, written for
 DuckDB over the record table registered as the view ``topic_log``."""
 
 # The five newest messages of each partition of topic 'books'.
@@ -18,7 +18,7 @@ SELECT topic, "partition", max("offset") AS last_offset FROM topic_log GROUP BY
 """
 
 # Messages just before the newest offset of each 'books' partition.
-TOPIC_TAIL_REFERENCE_RANGE_SQL = """
+WINDOW_BEFORE_NEWEST_SQL = """
 WITH b AS (SELECT * FROM topic_log WHERE topic = 'books'),
 l AS (SELECT topic, "partition", max("offset") AS last FROM b GROUP BY 1, 2)
 SELECT b.topic, b."partition", b."offset", b.value

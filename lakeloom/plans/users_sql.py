@@ -1,4 +1,4 @@
-"""Reference SQL for the user-table jobs, written for DuckDB over the view
+"""SQL stating the expected results of the user-table jobs, written for DuckDB over the view
 ``users``."""
 
 # Smallest and largest user id.

@@ -1,4 +1,4 @@
-"""Reference SQL for the final results of the streaming jobs, written for DuckDB
+"""SQL stating the expected results of the final results of the streaming jobs, written for DuckDB
 over the views ``trips``, ``zones``, ``topic_log`` and ``staged_files``."""
 
 # Every message copied once.

@@ -81,9 +81,9 @@ def test_tail_is_newest_first(spark, folder):
     assert (first["heading"], first["line"]) == ("books-0", "offset: 9 | msg: m9")
 
 
-def test_reference_range_leaves_newest_out(spark, folder):
-    window = topics.topic_tail_reference_range(spark, str(folder))
-    assert_matches_sql(window, folder, topics_sql.TOPIC_TAIL_REFERENCE_RANGE_SQL)
+def test_window_before_newest_leaves_newest_out(spark, folder):
+    window = topics.window_before_newest(spark, str(folder))
+    assert_matches_sql(window, folder, topics_sql.WINDOW_BEFORE_NEWEST_SQL)
     assert sorted(r["offset"] for r in window.where("partition = 0").collect()) == [4, 5, 6, 7, 8]
     assert sorted(r["offset"] for r in window.where("partition = 1").collect()) == [3, 4]
 
