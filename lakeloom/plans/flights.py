@@ -202,6 +202,22 @@ def carrier_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return carrier_stats_frame(read_table(spark, data_dir, "flights"))
 
 
+def carrier_route_frame(flights: DataFrame) -> DataFrame:
+    """``carrier, origin_airport_id, dest_airport_id, flights, mean_arrdelay``:
+    every row per normalised carrier and id pair, mean over known arrival delays."""
+    code = F.upper(F.regexp_replace(F.col("Carrier"), r"^\s+|\s+$", ""))
+    return flights.groupBy(
+        code.alias("carrier"),
+        F.col("OriginAirportID").alias("origin_airport_id"),
+        F.col("DestAirportID").alias("dest_airport_id"),
+    ).agg(F.count(F.lit(1)).alias("flights"), F.avg("ArrDelay").alias("mean_arrdelay"))
+
+
+def carrier_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per carrier and origin-destination pair."""
+    return carrier_route_frame(read_table(spark, data_dir, "flights"))
+
+
 def state_departures_frame(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """``state, departures, airports, rank`` per origin state."""
     per = _by_origin_name(flights, airports).groupBy("state").agg(

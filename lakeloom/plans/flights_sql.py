@@ -98,3 +98,10 @@ WITH t AS (
   FROM flights f)
 SELECT * FROM t WHERE reason IS NOT NULL
 """
+
+# Flights and mean arrival delay per normalised carrier and id pair.
+CARRIER_ROUTE_DELAYS_SQL = """
+SELECT upper(trim(Carrier)) AS carrier, OriginAirportID AS origin_airport_id, DestAirportID AS dest_airport_id,
+       CAST(count(*) AS BIGINT) AS flights, avg(ArrDelay) AS mean_arrdelay
+FROM flights GROUP BY 1, 2, 3
+"""

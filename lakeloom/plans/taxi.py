@@ -447,3 +447,20 @@ def payment_summary_frame(trips: DataFrame) -> DataFrame:
 def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare and mean total amount per payment type, each trip once."""
     return payment_summary_frame(read_table(spark, data_dir, "trips"))
+
+
+def vendor_hourly_frame(trips: DataFrame) -> DataFrame:
+    """``vendor_id, hour, trips``: distinct trips per vendor and UTC pickup hour
+    across all dates, the vendor's daily load curve."""
+    ts = F.col(PICKUP)
+    return (
+        distinct_trips_frame(trips)
+        .where(ts.isNotNull())
+        .groupBy(F.col("VendorID").alias("vendor_id"), utc_hour(ts).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+
+
+def vendor_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per vendor and UTC pickup hour, each trip once."""
+    return vendor_hourly_frame(read_table(spark, data_dir, "trips"))

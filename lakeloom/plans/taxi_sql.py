@@ -127,3 +127,10 @@ PAYMENT_TYPE_SUMMARY_SQL = """
 SELECT payment_type, CAST(count(*) AS BIGINT) AS trips, avg(fare_amount) AS mean_fare, avg(total_amount) AS mean_total
 FROM (SELECT DISTINCT * FROM trips) GROUP BY payment_type
 """
+
+# Distinct trips per vendor and UTC pickup hour.
+VENDOR_HOURLY_LOAD_SQL = """
+SELECT VendorID AS vendor_id, CAST(hour(timezone('UTC', tpep_pickup_datetime)) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS trips
+FROM (SELECT DISTINCT * FROM trips) WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2
+"""

@@ -53,6 +53,7 @@ CASES = [
     (flights.state_departures, flights_sql.STATE_DEPARTURES_SQL),
     (flights.busiest_weekday_per_airport, flights_sql.BUSIEST_WEEKDAY_SQL),
     (flights.flights_dedup, flights_sql.FLIGHTS_DEDUP_SQL),
+    (flights.carrier_route_delays, flights_sql.CARRIER_ROUTE_DELAYS_SQL),
 ]
 
 

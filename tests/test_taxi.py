@@ -63,6 +63,7 @@ CASES = [
     (taxi.hourly_trip_counts, taxi_sql.HOURLY_TRIP_COUNTS_SQL),
     (taxi.trips_enriched, taxi_sql.TRIPS_ENRICHED_SQL),
     (taxi.payment_type_summary, taxi_sql.PAYMENT_TYPE_SUMMARY_SQL),
+    (taxi.vendor_hourly_load, taxi_sql.VENDOR_HOURLY_LOAD_SQL),
 ]
 
 
