@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.text import int_key
 from lakeloom.functions.time import (
+    date_of_epoch_hour,
+    epoch_hours,
     epoch_seconds,
-    time_of_day,
+    format_seconds_of_day,
+    hour_of_epoch_hour,
+    seconds_of_day,
     utc_date,
     utc_hour,
 )
@@ -170,12 +174,14 @@ def busiest_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_counts_frame(trips: DataFrame, time_column: str | int = PICKUP) -> DataFrame:
     """``time, count``: trips per UTC pickup time of day (HH:mm:ss), null pickups
-    dropped. There are at most 86,400 groups, so the aggregate is bounded."""
+    dropped. Rows are grouped on the integer second of the day (at most 86,400
+    groups, so the aggregate is bounded) and only the groups are formatted."""
     ts = pickup_column(trips, time_column)
     return (
         trips.where(ts.isNotNull())
-        .groupBy(time_of_day(ts).alias("time"))
+        .groupBy(seconds_of_day(ts).alias("sod"))
         .agg(F.count(F.lit(1)).alias("count"))
+        .select(format_seconds_of_day(F.col("sod")).alias("time"), "count")
     )
 
 
@@ -228,16 +234,15 @@ def borough_top_times_frame(trips: DataFrame, zones: DataFrame, n: int = 3) -> D
     lookup = zone_lookup(zones).select("zone_id", "Borough")
     per = (
         trips.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF_ID).isNotNull())
-        .groupBy(F.col(DROPOFF_ID).alias("location_id"), time_of_day(F.col(PICKUP)).alias("time"))
+        .groupBy(F.col(DROPOFF_ID).alias("location_id"), seconds_of_day(F.col(PICKUP)).alias("sod"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     matched = per.join(maybe_broadcast(lookup), per.location_id == lookup.zone_id).where(
         F.col("Borough").isNotNull()
     )
-    counts = matched.groupBy(F.col("Borough").alias("borough"), "time").agg(
-        F.sum("n").cast("long").alias("count")
-    )
-    return top_n_per_group(counts, ["borough"], [F.desc("count"), F.asc("time")], n).select(
+    counts = matched.groupBy(F.col("Borough").alias("borough"), "sod").agg(F.sum("n").cast("long").alias("count"))
+    timed = counts.select("borough", format_seconds_of_day(F.col("sod")).alias("time"), "count")
+    return top_n_per_group(timed, ["borough"], [F.desc("count"), F.asc("time")], n).select(
         "borough", "time", "count", "rank"
     )
 
@@ -248,12 +253,18 @@ def borough_top_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_counts_frame(trips: DataFrame) -> DataFrame:
-    """``pickup_date, hour, trips``: all rows per UTC pickup date and hour."""
+    """``pickup_date, hour, trips``: all rows per UTC pickup date and hour,
+    grouped on one epoch-hour key and split into date and hour afterwards."""
     ts = F.col(PICKUP)
     return (
         trips.where(ts.isNotNull())
-        .groupBy(utc_date(ts).alias("pickup_date"), utc_hour(ts).alias("hour"))
+        .groupBy(epoch_hours(ts).alias("h"))
         .agg(F.count(F.lit(1)).alias("trips"))
+        .select(
+            date_of_epoch_hour(F.col("h")).alias("pickup_date"),
+            hour_of_epoch_hour(F.col("h")).alias("hour"),
+            "trips",
+        )
     )
 
 
