@@ -101,6 +101,25 @@ def publish_books(
     return spark.read.format(fmt).load(out).where(F.col("topic") == F.lit(topic)).select("key", "value")
 
 
+def author_ratings_frame(books: DataFrame) -> DataFrame:
+    """Per author over parsed rows: ``author, books, mean_rating, total_reviews,
+    unreadable``. Ratings and review counts are read as numbers where they are
+    numbers (spaces trimmed); ``unreadable`` counts rows where either is not."""
+    rating = F.trim(F.col("user_rating")).try_cast("double")
+    reviews = F.trim(F.col("reviews")).try_cast("long")
+    return books.groupBy("author").agg(
+        F.count(F.lit(1)).alias("books"),
+        F.avg(rating).alias("mean_rating"),
+        F.sum(reviews).alias("total_reviews"),
+        F.count(F.when(rating.isNull() | reviews.isNull(), F.lit(1))).alias("unreadable"),
+    )
+
+
+def author_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Mean user rating and total reviews per author in the bestseller CSV files."""
+    return author_ratings_frame(parse_books(spark, path))
+
+
 BOOK_MESSAGE_SCHEMA = ", ".join(f"{f} STRING" for f in MESSAGE_FIELDS)
 
 

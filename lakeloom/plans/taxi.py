@@ -475,3 +475,25 @@ def vendor_hourly_frame(trips: DataFrame) -> DataFrame:
 def vendor_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per vendor and UTC pickup hour, each trip once."""
     return vendor_hourly_frame(read_table(spark, data_dir, "trips"))
+
+
+def time_anomalies_frame(
+    trips: DataFrame, span_start: str = "2026-01-01", span_end: str = "2026-03-31"
+) -> DataFrame:
+    """Per vendor over distinct trips: ``vendor_id, trips, dropoff_before_pickup,
+    outside_span``. A pickup is outside the span when its UTC date is before
+    ``span_start`` or after ``span_end`` (inclusive dates)."""
+    pickup, dropoff = F.col(PICKUP), F.col("tpep_dropoff_datetime")
+    day = utc_date(pickup)
+    outside = (day < F.lit(span_start).cast("date")) | (day > F.lit(span_end).cast("date"))
+    return distinct_trips_frame(trips).groupBy(F.col("VendorID").alias("vendor_id")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(dropoff < pickup, F.lit(1))).alias("dropoff_before_pickup"),
+        F.count(F.when(outside, F.lit(1))).alias("outside_span"),
+    )
+
+
+def trip_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per vendor whose drop-off precedes the pickup or whose pickup lies
+    outside the main span (2026-01-01 to 2026-03-31)."""
+    return time_anomalies_frame(read_table(spark, data_dir, "trips"))

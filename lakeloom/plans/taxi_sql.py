@@ -134,3 +134,13 @@ SELECT VendorID AS vendor_id, CAST(hour(timezone('UTC', tpep_pickup_datetime)) A
        CAST(count(*) AS BIGINT) AS trips
 FROM (SELECT DISTINCT * FROM trips) WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2
 """
+
+# Distinct trips per vendor with drop-offs before pickups and pickups outside the span.
+TRIP_TIME_ANOMALIES_SQL = """
+SELECT VendorID AS vendor_id, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS BIGINT) AS dropoff_before_pickup,
+       CAST(count(*) FILTER (WHERE CAST(timezone('UTC', tpep_pickup_datetime) AS DATE) < DATE '2026-01-01'
+                              OR CAST(timezone('UTC', tpep_pickup_datetime) AS DATE) > DATE '2026-03-31') AS BIGINT)
+         AS outside_span
+FROM (SELECT DISTINCT * FROM trips) GROUP BY 1
+"""

@@ -132,3 +132,13 @@ def test_parse_matches_python_csv_on_the_book_table(spark, data_root, tmp_path):
             ] += 1
     got = collections.Counter(tuple(r) for r in books.parse_books(spark, str(tmp_path)).collect())
     assert got == want
+
+
+def test_author_ratings_match_python(spark, csv_root):
+    rows = {r["author"]: tuple(r)[1:] for r in books.author_ratings(spark, str(csv_root)).collect()}
+    assert rows == {"Ann": (1, 4.5, 100, 0), "Bob": (2, 4.0, 10, 0), "Célie": (1, 3.9, 77, 0)}
+    odd = spark.createDataFrame(
+        [("x", "Zed", "n/a", " 12", "", "", ""), ("y", "Zed", "4.0", "", "", "", "")],
+        "name STRING, author STRING, user_rating STRING, reviews STRING, price STRING, year STRING, genre STRING",
+    )
+    assert tuple(books.author_ratings_frame(odd).first()) == ("Zed", 2, 4.0, 12, 2)

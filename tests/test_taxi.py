@@ -64,6 +64,7 @@ CASES = [
     (taxi.trips_enriched, taxi_sql.TRIPS_ENRICHED_SQL),
     (taxi.payment_type_summary, taxi_sql.PAYMENT_TYPE_SUMMARY_SQL),
     (taxi.vendor_hourly_load, taxi_sql.VENDOR_HOURLY_LOAD_SQL),
+    (taxi.trip_time_anomalies, taxi_sql.TRIP_TIME_ANOMALIES_SQL),
 ]
 
 
