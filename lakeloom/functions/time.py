@@ -17,11 +17,6 @@ def epoch_seconds(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")
 
 
-def truncate_to_second(ts: Column) -> Column:
-    """The timestamp with its fraction of a second removed."""
-    return F.timestamp_seconds(epoch_seconds(ts))
-
-
 def seconds_of_day(ts: Column) -> Column:
     """Seconds since UTC midnight, 0 to 86399."""
     return F.pmod(epoch_seconds(ts), F.lit(SECONDS_PER_DAY)).cast("int")

@@ -33,11 +33,6 @@ def read_csv_header(spark: SparkSession, path: str, multiline: bool = False) ->
     )
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read header CSV files with a declared schema (no inference pass)."""
-    return spark.read.option("header", "true").schema(schema).csv(path)
-
-
 def read_json_documents(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read JSON documents (each file one value or one array of records) with a
     fixed schema; fields outside the schema are ignored and malformed JSON fails

@@ -116,3 +116,13 @@ def test_prediction_values_use_shortest_doubles(spark, folder, tmp_path):
     assert [r[0] for r in small.select(shortest_double_text(F.col("x"))).collect()] == [
         "0.0001", "12345678.5", "1.0E22", "-0.5"
     ]
+
+
+def test_batch_rejects_keep_values_unchanged(spark):
+    records = spark.createDataFrame(
+        [("input", 0, i, None, m, None) for i, (m, _, _) in enumerate(MESSAGES)]
+        + [("books", 0, 99, None, "not a measurement", None)],
+        "topic STRING, partition INT, offset BIGINT, key STRING, value STRING, timestamp TIMESTAMP",
+    )
+    got = sorted((r["offset"], r["value"]) for r in flowers.rejects_frame(records).collect())
+    assert got == [(i, m) for i, (m, valid, _) in enumerate(MESSAGES) if not valid]
