@@ -45,26 +45,32 @@ def csv_fields(line: Column, width: int = MAX_CSV_FIELDS) -> Column:
 
 
 def book_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file, line_no, header, line`` for every data line of the CSV files
-    below ``path`` (line 0, the header, is carried on each line)."""
+    """``file, positions, line_no, line`` for every data line of the CSV files
+    below ``path``. ``positions`` holds the 1-based field position of each
+    output column in that file's header (0 when absent); the header is parsed
+    once per file, before the lines are split out."""
+    names = [header for _, header in BOOK_COLUMNS]
     files = (
         spark.read.option("recursiveFileLookup", "true")
         .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file"), split_lines(F.col("value")).alias("lines"))
     )
-    return files.select(
-        "file", F.get(F.col("lines"), 0).alias("header"), F.posexplode("lines").alias("line_no", "line")
+    header = csv_fields(F.get(F.col("lines"), 0))
+    with_positions = files.select(
+        "file", "lines", F.array(*[F.array_position(header, h).cast("int") for h in names]).alias("positions")
+    )
+    return with_positions.select(
+        "file", "positions", F.posexplode("lines").alias("line_no", "line")
     ).where(F.col("line_no") > 0)
 
 
 def books_from_lines(lines: DataFrame) -> DataFrame:
-    """Seven text columns found by header name; empty fields become ''."""
-    header = csv_fields(F.col("header"))
+    """Seven text columns found by header position; empty fields become ''."""
     fields = csv_fields(F.col("line"))
-    parsed = lines.select(header.alias("h"), fields.alias("v"))
+    parsed = lines.select(F.col("positions").alias("p"), fields.alias("v"))
     columns = []
-    for out_name, header_name in BOOK_COLUMNS:
-        pos = F.array_position(F.col("h"), header_name).cast("int")
+    for index, (out_name, _) in enumerate(BOOK_COLUMNS):
+        pos = F.col("p")[index]
         value = F.when(pos > 0, F.element_at(F.col("v"), F.greatest(pos, F.lit(1))))
         columns.append(F.coalesce(value, F.lit("")).alias(out_name))
     return parsed.select(*columns)
