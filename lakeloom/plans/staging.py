@@ -3,9 +3,7 @@ first-level directory's files into one file.
 
 A staging tree is described by a DataFrame of ``dir, file_name, content`` (one
 row per file; ``dir`` is the path below the root, "" for the root itself).
-``read_staging_tree`` builds it from real files; note that Spark's file sources
-skip names starting with ``_`` or ``.``, so trees holding such files should be
-listed by the system that lands them.
+``read_staging_tree`` builds it from real files, hidden names included.
 
 Selection: files directly inside a first-level directory (``dir`` not empty,
 without ``/``) whose name does not contain ``.inprogress``. Lines end at ``\\n``,
@@ -14,7 +12,6 @@ without ``/``) whose name does not contain ``.inprogress``. Lines end at ``\\n``
 
 from __future__ import annotations
 
-import re
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,15 +24,81 @@ from lakeloom.sources.files import read_table
 UNFINISHED_MARKER = ".inprogress"
 
 
-def read_staging_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``dir, file_name, content`` for the files below ``root`` (whole files)."""
-    root_path = urlparse(root).path.rstrip("/") + "/"
-    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    relative = F.element_at(F.split(F.col("_metadata.file_path"), re.escape(root_path), 2), -1)
-    return files.select(
-        F.regexp_extract(relative, r"^(.*)/[^/]*$", 1).alias("dir"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("content"),
+def _filesystem(root: str):
+    """A pyarrow file system and the root's path inside it (local paths, HDFS,
+    S3 and GCS URIs)."""
+    from pyarrow import fs
+
+    if "://" in root:
+        return fs.FileSystem.from_uri(root)
+    return fs.LocalFileSystem(), urlparse(root).path if root.startswith("file:") else root
+
+
+def _list_directories(root: str):
+    """``mapInPandas`` function: every file below each given first-level entry."""
+
+    def run(batches):
+        import pandas as pd
+        from pyarrow import fs
+
+        filesystem, base = _filesystem(root)
+        base = base.rstrip("/")
+        for batch in batches:
+            rows = []
+            for entry in batch["entry"]:
+                info = filesystem.get_file_info(f"{base}/{entry}")
+                if info.type == fs.FileType.File:
+                    infos = [info]
+                else:
+                    infos = filesystem.get_file_info(fs.FileSelector(info.path, recursive=True))
+                for item in infos:
+                    if item.type != fs.FileType.File:
+                        continue
+                    relative = item.path[len(base) + 1:]
+                    folder, _, name = relative.rpartition("/")
+                    rows.append((folder, name, item.path))
+            yield pd.DataFrame(rows, columns=["dir", "file_name", "path"])
+
+    return run
+
+
+def _read_contents(root: str):
+    """``mapInPandas`` function: the text of each listed file."""
+
+    def run(batches):
+        import pandas as pd
+
+        filesystem, _ = _filesystem(root)
+        for batch in batches:
+            contents = []
+            for path in batch["path"]:
+                with filesystem.open_input_stream(path) as stream:
+                    contents.append(stream.read().decode("utf-8", errors="replace"))
+            yield pd.DataFrame({"dir": batch["dir"], "file_name": batch["file_name"], "content": contents})
+
+    return run
+
+
+def read_staging_tree(spark: SparkSession, root: str, num_partitions: int | None = None) -> DataFrame:
+    """``dir, file_name, content`` for every file below ``root``, names starting
+    with ``_`` or ``.`` included (Spark's file sources skip those).
+
+    Only the root's first level is listed on the driver; each entry is listed
+    recursively inside a task, the file list is spread evenly over
+    ``num_partitions`` tasks, and those tasks read the files.
+    """
+    from pyarrow import fs
+
+    filesystem, base = _filesystem(root)
+    entries = [info.base_name for info in filesystem.get_file_info(fs.FileSelector(base.rstrip("/") or "/"))]
+    parts = num_partitions or spark.sparkContext.defaultParallelism
+    listing = (
+        spark.createDataFrame([(e,) for e in entries], "entry STRING")
+        .repartition(max(1, min(len(entries), parts)))
+        .mapInPandas(_list_directories(root), "dir STRING, file_name STRING, path STRING")
+    )
+    return listing.repartition(parts).mapInPandas(
+        _read_contents(root), "dir STRING, file_name STRING, content STRING"
     )
 
 

@@ -66,12 +66,23 @@ def test_compaction_merges_in_name_order_and_reruns_identically(spark, folder, t
     )
 
 
-def test_reads_a_real_tree(spark, tmp_path):
-    for d, name, content in (("2026-01-01", "a.csv", "1\n2"), ("", "top.csv", "t\n"), ("x/y", "deep.csv", "d\n")):
+def test_reads_a_real_tree_with_hidden_names(spark, tmp_path):
+    layout = (
+        ("2026-01-01", "a.csv", "1\n2"),
+        ("2026-01-01", "_hidden.csv", "h\n"),
+        ("2026-01-01", ".dot.csv", ""),
+        ("2026-01-01", "p.csv.inprogress", "x\n"),
+        ("", "top.csv", "t\n"),
+        ("x/y", "deep.csv", "d\n"),
+    )
+    for d, name, content in layout:
         target = tmp_path / d if d else tmp_path
         target.mkdir(parents=True, exist_ok=True)
-        (target / name).write_text(content, encoding="utf-8")
-    tree = staging.read_staging_tree(spark, str(tmp_path))
-    rows = sorted((r["dir"], r["file_name"]) for r in tree.collect())
-    assert rows == [("", "top.csv"), ("2026-01-01", "a.csv"), ("x/y", "deep.csv")]
-    assert [r["file_name"] for r in staging.selection_frame(tree).collect()] == ["a.csv"]
+        (target / name).write_bytes(content.encode("utf-8"))
+    tree = staging.read_staging_tree(spark, str(tmp_path), num_partitions=3)
+    rows = sorted((r["dir"], r["file_name"], r["content"]) for r in tree.collect())
+    assert rows == sorted(layout)
+    selected = sorted(r["file_name"] for r in staging.selection_frame(tree).collect())
+    assert selected == [".dot.csv", "_hidden.csv", "a.csv"]
+    merged = [r["line"] for r in staging.merged_lines_frame(tree).orderBy("line_no").collect()]
+    assert merged == ["h", "1", "2"]
