@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (emitted trip ids, running counts) lives in RocksDB on local
@@ -32,24 +33,41 @@ DEFAULT_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def recommended_shuffle_partitions(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8) -> int:
+    """Shuffle partitions so that each holds about ``target_bytes`` of input.
+
+    At 100 TB this gives about 800,000 partitions; adaptive execution then
+    coalesces those that turn out small after filters and partial aggregates.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def build_session(
     app_name: str = "lakeloom",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    input_bytes: int | None = None,
 ) -> SparkSession:
     """Return a session with UTC time, adaptive execution and skew handling on.
 
-    On a cluster leave ``master`` unset so spark-submit decides; set
-    ``shuffle_partitions`` to roughly total input bytes / 128 MB for large jobs
-    (adaptive execution then coalesces small ones).
+    On a cluster leave ``master`` unset so spark-submit decides. Pass
+    ``input_bytes`` (the size of the largest input) to size shuffles at about
+    128 MB per partition, or ``shuffle_partitions`` to set the count directly;
+    adaptive execution coalesces small partitions and splits skewed ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if input_bytes and not shuffle_partitions:
+        shuffle_partitions = recommended_shuffle_partitions(input_bytes)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

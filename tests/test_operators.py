@@ -12,6 +12,7 @@ from lakeloom.functions.text import array_first, decode_label, int_key, line_cou
 from lakeloom.functions.time import time_of_day, utc_date, utc_hour
 from lakeloom.operators.joins import fits_broadcast, join_dimension
 from lakeloom.operators.ranking import global_rank, top_k, top_n_per_group
+from lakeloom.session import recommended_shuffle_partitions
 
 
 def test_global_rank_matches_a_single_window(spark):
@@ -58,3 +59,9 @@ def test_column_functions(spark):
     assert rows[2][6] is None and rows[2][7] is None
     lone = spark.createDataFrame([("a\rb\nc",)], "c STRING").select(split_lines(F.col("c"))).first()[0]
     assert lone == ["a\rb", "c"]
+
+
+def test_shuffle_sizing():
+    assert recommended_shuffle_partitions(0) == 8
+    assert recommended_shuffle_partitions(10 * 128 * 1024 * 1024 + 1) == 11
+    assert recommended_shuffle_partitions(100 * 1024**4) == 819200
