@@ -152,8 +152,12 @@ def _per_route(flights: DataFrame, airports: DataFrame) -> DataFrame:
         F.count("ArrDelay").alias("n_arr"),
     )
     look = maybe_broadcast(airports.select("airport_id", "name", "state"))
-    o = look.select(F.col("airport_id").alias("o_id"), F.col("name").alias("origin_name"), F.col("state").alias("o_state"))
-    d = look.select(F.col("airport_id").alias("d_id"), F.col("name").alias("dest_name"), F.col("state").alias("d_state"))
+    o = look.select(
+        F.col("airport_id").alias("o_id"), F.col("name").alias("origin_name"), F.col("state").alias("o_state")
+    )
+    d = look.select(
+        F.col("airport_id").alias("d_id"), F.col("name").alias("dest_name"), F.col("state").alias("d_state")
+    )
     return per.join(o, per.origin_airport_id == o.o_id).join(d, per.dest_airport_id == d.d_id)
 
 

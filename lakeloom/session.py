@@ -36,7 +36,9 @@ DEFAULT_CONF = {
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
-def recommended_shuffle_partitions(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8) -> int:
+def recommended_shuffle_partitions(
+    input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8
+) -> int:
     """Shuffle partitions so that each holds about ``target_bytes`` of input.
 
     At 100 TB this gives about 800,000 partitions; adaptive execution then
