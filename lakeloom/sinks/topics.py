@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.sources.topics import kafka_connector_error
+
 
 def publish(
     messages: DataFrame,
@@ -21,7 +23,10 @@ def publish(
     """
     out = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
     if fmt == "kafka":
-        out.write.format("kafka").options(**(options or {})).option("topic", topic).save()
+        try:
+            out.write.format("kafka").options(**(options or {})).option("topic", topic).save()
+        except Exception as exc:
+            raise kafka_connector_error(exc) from exc
         return
     (
         out.withColumn("topic", F.lit(topic))

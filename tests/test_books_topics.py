@@ -12,7 +12,8 @@ import duckdb
 import pytest
 
 from lakeloom.plans import books, topics, topics_sql
-from lakeloom.sources.topics import RECORD_SCHEMA
+from lakeloom.sinks.topics import publish
+from lakeloom.sources.topics import RECORD_SCHEMA, read_topic_batch, read_topic_stream
 from tests.conftest import assert_matches_sql, write_tables
 
 FILES = {
@@ -142,3 +143,20 @@ def test_author_ratings_match_python(spark, csv_root):
         "name STRING, author STRING, user_rating STRING, reviews STRING, price STRING, year STRING, genre STRING",
     )
     assert tuple(books.author_ratings_frame(odd).first()) == ("Zed", 2, 4.0, 12, 2)
+
+
+def test_kafka_without_its_connector_fails_clearly(spark):
+    options = {"kafka.bootstrap.servers": "localhost:9"}
+    try:
+        spark.read.format("kafka").options(**options).option("subscribe", "books").load()
+    except Exception:
+        pass
+    else:
+        pytest.skip("the Kafka connector is on the classpath")
+    for call in (
+        lambda: read_topic_batch(spark, "books", fmt="kafka", options=options),
+        lambda: read_topic_stream(spark, "books", fmt="kafka", options=options),
+        lambda: publish(spark.createDataFrame([("k", "v")], "key STRING, value STRING"), "books", options=options),
+    ):
+        with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+            call()
