@@ -1,0 +1 @@
+"""The flower classifier: reading, splitting, training, persistence and scoring."""

@@ -1,0 +1 @@
+"""Generic DataFrame operators: checked lookup joins and distributed ranking."""

@@ -1,0 +1 @@
+"""Writers: single-file reports, partitioned tables, JSON arrays, JDBC and topics."""
