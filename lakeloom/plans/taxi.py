@@ -316,34 +316,30 @@ def distance_report(
     )
 
 
-def approx_distance_quantiles_frame(trips: DataFrame, zones: DataFrame, k: int = 2048) -> DataFrame:
+def approx_distance_quantiles_frame(trips: DataFrame, zones: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """``borough, trips, q25, q50, q75``: approximate quartiles of positive
-    distances per drop-off borough.
+    distances per drop-off borough (rank error about 1/accuracy of the group).
 
-    Each drop-off id gets a mergeable KLL quantile sketch on the map side; only
-    those few sketches meet the zone lookup and are merged per borough. With
-    ``k`` = 2048 the rank error is about 0.15% of the group size, and every
-    returned value is one of the group's distances.
+    The zone lookup is broadcast and joined row by row first, so each task keeps
+    one quantile summary per borough (a handful) rather than one per drop-off
+    id; the summaries are merged after a shuffle of a few rows per task.
     """
     lookup = zone_lookup(zones).select("zone_id", "Borough")
-    per_zone = (
-        trips.where(F.col(DROPOFF_ID).isNotNull() & (F.col("trip_distance") > 0))
-        .groupBy(F.col(DROPOFF_ID).alias("location_id"))
-        .agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("trip_distance", k).alias("sketch"))
+    kept = trips.select(DROPOFF_ID, "trip_distance").where(
+        F.col(DROPOFF_ID).isNotNull() & (F.col("trip_distance") > 0)
     )
-    matched = per_zone.join(maybe_broadcast(lookup), per_zone.location_id == lookup.zone_id).where(
+    matched = kept.join(maybe_broadcast(lookup), kept[DROPOFF_ID] == lookup.zone_id).where(
         F.col("Borough").isNotNull()
     )
-    merged = matched.groupBy(F.col("Borough").alias("borough")).agg(
-        F.sum("n").cast("long").alias("trips"), F.kll_merge_agg_double("sketch", k).alias("sketch")
-    )
-    return merged.select(
+    quartiles = F.percentile_approx("trip_distance", [0.25, 0.5, 0.75], accuracy)
+    return matched.groupBy(F.col("Borough").alias("borough")).agg(
+        F.count(F.lit(1)).alias("trips"), quartiles.alias("q")
+    ).select(
         "borough",
         "trips",
-        *[
-            F.kll_sketch_get_quantile_double(F.col("sketch"), F.lit(q)).alias(name)
-            for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))
-        ],
+        F.col("q")[0].alias("q25"),
+        F.col("q")[1].alias("q50"),
+        F.col("q")[2].alias("q75"),
     )
 
 
@@ -352,29 +348,19 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distance_quantiles_frame(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones"))
 
 
-def approx_distinct_seconds_frame(trips: DataFrame, zones: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """``borough, trips, distinct_seconds``: exact matched trips and an estimate
-    of distinct pickup seconds per drop-off borough.
-
-    Each drop-off id gets a mergeable HyperLogLog sketch of its pickup seconds
-    on the map side; the sketches are joined to the zone lookup and unioned per
-    borough. 2**14 buckets give about 0.8% relative error.
-    """
+def approx_distinct_seconds_frame(trips: DataFrame, zones: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``borough, trips, distinct_seconds``: exact matched trips and a
+    HyperLogLog++ estimate (about ``rsd`` relative error) of distinct pickup
+    seconds per drop-off borough. As with the quartiles, the lookup is joined
+    first so each task keeps one sketch per borough."""
     lookup = zone_lookup(zones).select("zone_id", "Borough")
-    per_zone = (
-        trips.where(F.col(DROPOFF_ID).isNotNull())
-        .groupBy(F.col(DROPOFF_ID).alias("location_id"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.hll_sketch_agg(epoch_seconds(F.col(PICKUP)), lg_config_k).alias("sketch"),
-        )
-    )
-    matched = per_zone.join(maybe_broadcast(lookup), per_zone.location_id == lookup.zone_id).where(
+    kept = trips.select(DROPOFF_ID, PICKUP).where(F.col(DROPOFF_ID).isNotNull())
+    matched = kept.join(maybe_broadcast(lookup), kept[DROPOFF_ID] == lookup.zone_id).where(
         F.col("Borough").isNotNull()
     )
     return matched.groupBy(F.col("Borough").alias("borough")).agg(
-        F.sum("n").cast("long").alias("trips"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("distinct_seconds"),
+        F.count(F.lit(1)).alias("trips"),
+        F.approx_count_distinct(epoch_seconds(F.col(PICKUP)), rsd).cast("long").alias("distinct_seconds"),
     )
 
 
