@@ -5,9 +5,11 @@ Conventions shared by every report:
 
 * A trip matches a zone when its location id equals the zone's ``LocationID``
   read as an integer; text that is not an integer matches nothing.
-* The zone table is a small lookup. Count-style reports first count trips per
-  location id (a partial aggregate before any shuffle, so a hot drop-off zone
-  costs nothing extra), then attach boroughs to those few rows.
+* The zone table is a small lookup. Reports keyed by borough alone first count
+  trips per location id (a partial aggregate before any shuffle, so a hot
+  drop-off zone costs nothing extra), then attach boroughs to those few rows.
+  Reports with finer keys (times of day, sketches) join the broadcast lookup
+  first, so the partial aggregate is keyed by borough rather than by id.
 * Times are UTC and truncated to the whole second.
 
 Functions named ``*_frame`` are pure DataFrame transforms. The functions taking
@@ -230,17 +232,20 @@ def approx_top_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borough_top_times_frame(trips: DataFrame, zones: DataFrame, n: int = 3) -> DataFrame:
-    """``borough, time, count, rank``: the n busiest pickup times per drop-off borough."""
+    """``borough, time, count, rank``: the n busiest pickup times per drop-off borough.
+
+    The broadcast zone lookup is joined first, so the partial aggregate is keyed
+    by (borough, second of day): a few hundred thousand groups at most, where
+    keying by drop-off id would allow tens of millions.
+    """
     lookup = zone_lookup(zones).select("zone_id", "Borough")
-    per = (
-        trips.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF_ID).isNotNull())
-        .groupBy(F.col(DROPOFF_ID).alias("location_id"), seconds_of_day(F.col(PICKUP)).alias("sod"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    matched = per.join(maybe_broadcast(lookup), per.location_id == lookup.zone_id).where(
+    kept = trips.select(DROPOFF_ID, PICKUP).where(F.col(PICKUP).isNotNull() & F.col(DROPOFF_ID).isNotNull())
+    matched = kept.join(maybe_broadcast(lookup), kept[DROPOFF_ID] == lookup.zone_id).where(
         F.col("Borough").isNotNull()
     )
-    counts = matched.groupBy(F.col("Borough").alias("borough"), "sod").agg(F.sum("n").cast("long").alias("count"))
+    counts = matched.groupBy(F.col("Borough").alias("borough"), seconds_of_day(F.col(PICKUP)).alias("sod")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
     timed = counts.select("borough", format_seconds_of_day(F.col("sod")).alias("time"), "count")
     return top_n_per_group(timed, ["borough"], [F.desc("count"), F.asc("time")], n).select(
         "borough", "time", "count", "rank"
