@@ -2,9 +2,11 @@
 
 Airports are matched on ``OriginAirportID = airport_id`` (and on the destination
 where a report says so) and grouped by airport *name* as stored, so two airports
-sharing a name form one group. Every report first aggregates flights per airport
-id (or per id pair) on the map side, and only those few rows meet the airports
-lookup; a very busy airport therefore never concentrates rows in one task.
+sharing a name form one group. Per-airport reports first aggregate flights per
+airport id (or per id pair) on the map side, and only those few rows meet the
+airports lookup; per-state reports join the broadcast lookup row by row and
+aggregate by state. Either way a very busy airport never concentrates rows in
+one task.
 
 ``setup_catalog`` registers the same reports as SQL views over external CSV
 tables, for users who query through SQL.
@@ -162,9 +164,19 @@ def _per_route(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def intra_state_frame(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """``state, flights_cnt, rank``: flights with an id that start and end in one state."""
-    routes = _per_route(flights, airports).where(F.col("o_state") == F.col("d_state"))
-    per = routes.groupBy(F.col("o_state").alias("state")).agg(F.sum("n_ids").cast("long").alias("flights_cnt"))
+    """``state, flights_cnt, rank``: flights with an id that start and end in one
+    state. Both airport roles are broadcast and joined row by row, so each
+    task's partial aggregate holds at most one row per state."""
+    look = maybe_broadcast(airports.select("airport_id", "state"))
+    o = look.select(F.col("airport_id").alias("o_id"), F.col("state").alias("o_state"))
+    d = look.select(F.col("airport_id").alias("d_id"), F.col("state").alias("d_state"))
+    kept = flights.select("OriginAirportID", "DestAirportID", "FlightId")
+    matched = kept.join(o, kept.OriginAirportID == o.o_id).join(d, kept.DestAirportID == d.d_id)
+    per = (
+        matched.where(F.col("o_state") == F.col("d_state"))
+        .groupBy(F.col("o_state").alias("state"))
+        .agg(F.count("FlightId").alias("flights_cnt"))
+    )
     return global_rank(per, [F.desc("flights_cnt"), F.asc("state")])
 
 

@@ -5,11 +5,11 @@ Conventions shared by every report:
 
 * A trip matches a zone when its location id equals the zone's ``LocationID``
   read as an integer; text that is not an integer matches nothing.
-* The zone table is a small lookup. Reports keyed by borough alone first count
-  trips per location id (a partial aggregate before any shuffle, so a hot
-  drop-off zone costs nothing extra), then attach boroughs to those few rows.
-  Reports with finer keys (times of day, sketches) join the broadcast lookup
-  first, so the partial aggregate is keyed by borough rather than by id.
+* The zone table is a small lookup, broadcast after a row-count check and
+  joined row by row on the map side; the partial aggregate that follows is
+  keyed by the report's coarsest key (borough, borough pair, borough and time),
+  so each task shuffles only a handful of rows and a hot drop-off zone costs
+  nothing extra. Reports keyed by zone count per location id first.
 * Times are UTC and truncated to the whole second.
 
 Functions named ``*_frame`` are pure DataFrame transforms. The functions taking
@@ -80,14 +80,10 @@ def borough_counts_frame(trips: DataFrame, zones: DataFrame, key: str = DROPOFF_
     The null-borough group is kept with count 0, because the count is of
     non-null boroughs. Ranked by count descending, then borough, null last.
     """
-    per_zone = trips_per_location(trips, key)
     lookup = zone_lookup(zones).select("zone_id", "Borough")
-    matched = per_zone.join(maybe_broadcast(lookup), per_zone.location_id == lookup.zone_id)
-    counts = matched.groupBy("Borough").agg(
-        F.sum(F.when(F.col("Borough").isNotNull(), F.col("n")).otherwise(F.lit(0)))
-        .cast("long")
-        .alias("count")
-    )
+    kept = trips.select(key).where(F.col(key).isNotNull())
+    matched = kept.join(maybe_broadcast(lookup), kept[key] == lookup.zone_id)
+    counts = matched.groupBy("Borough").agg(F.count("Borough").alias("count"))
     return global_rank(counts, [F.desc("count"), F.asc_nulls_last("Borough")]).select(
         "Borough", "count", "rank"
     )
@@ -119,17 +115,16 @@ def borough_report(
 
 
 def pair_counts_frame(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """``pu_borough, do_borough, trips`` for trips whose both ids match a zone."""
-    pairs = (
-        trips.where(F.col(PICKUP_ID).isNotNull() & F.col(DROPOFF_ID).isNotNull())
-        .groupBy(F.col(PICKUP_ID).alias("pu_id"), F.col(DROPOFF_ID).alias("do_id"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """``pu_borough, do_borough, trips`` for trips whose both ids match a zone.
+
+    Both roles of the broadcast lookup are joined row by row, so each task's
+    partial aggregate holds at most one row per borough pair."""
     lookup = maybe_broadcast(zone_lookup(zones).select("zone_id", "Borough"))
     pu = lookup.select(F.col("zone_id").alias("pu_zone"), F.col("Borough").alias("pu_borough"))
     do = lookup.select(F.col("zone_id").alias("do_zone"), F.col("Borough").alias("do_borough"))
-    matched = pairs.join(pu, pairs.pu_id == pu.pu_zone).join(do, pairs.do_id == do.do_zone)
-    return matched.groupBy("pu_borough", "do_borough").agg(F.sum("n").cast("long").alias("trips"))
+    kept = trips.select(PICKUP_ID, DROPOFF_ID)
+    matched = kept.join(pu, kept[PICKUP_ID] == pu.pu_zone).join(do, kept[DROPOFF_ID] == do.do_zone)
+    return matched.groupBy("pu_borough", "do_borough").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def borough_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
