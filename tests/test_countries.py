@@ -79,3 +79,13 @@ def test_malformed_json_fails(spark, tmp_path):
 def test_reports_match_sql(spark, folder, data_root, query, sql):
     assert_matches_sql(query(spark, str(folder)), folder, sql)
     assert_matches_sql(query(spark, str(data_root / "odd")), data_root / "odd", sql)
+
+
+def test_region_without_countries_writes_an_empty_array(spark, document, tmp_path):
+    out = tmp_path / "none"
+    result = countries.countries_largest_json(spark, str(document), region="Atlantis", output_path=str(out))
+    assert result.count() == 0
+    files = glob.glob(str(out / "part-*"))
+    assert len(files) == 1 and json.loads(open(files[0], encoding="utf-8").read()) == []
+    # Region names match exactly: the lower-case spelling is another region.
+    assert countries.countries_largest_json(spark, str(document), region="africa", output_path=str(out)).count() == 0
