@@ -89,6 +89,11 @@ def countries_largest_json(
     return largest
 
 
+def top_countries(spark: SparkSession, data_dir: str, region: str = "Africa", k: int = 10) -> DataFrame:
+    """The k largest countries of ``region`` from the countries table."""
+    return largest_frame(read_table(spark, data_dir, "countries"), region, k)
+
+
 def top_per_region_frame(countries: DataFrame, n: int = 3) -> DataFrame:
     """``region, rank, name, capital, area``: the n largest countries per region."""
     return top_n_per_group(ranked_countries(countries), ["region"], by_area(), n).select(

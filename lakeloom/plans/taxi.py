@@ -182,6 +182,11 @@ def time_counts_frame(trips: DataFrame, time_column: str | int = PICKUP) -> Data
     )
 
 
+def popular_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup time of day to the second across all dates."""
+    return time_counts_frame(read_table(spark, data_dir, "trips"))
+
+
 def time_of_day_frame(trips: DataFrame, time_column: str | int = PICKUP) -> DataFrame:
     """``time, count, rank, line`` with line ``'<time> <count>'``."""
     ranked = global_rank(time_counts_frame(trips, time_column), [F.desc("count"), F.asc("time")])
@@ -298,6 +303,11 @@ def distance_stats_frame(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return global_rank(stats, [F.desc("count"), F.asc_nulls_last("borough")])
 
 
+def distance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of positive distances per drop-off borough, ranked."""
+    return distance_stats_frame(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones"))
+
+
 def distance_report(
     spark: SparkSession,
     data_dir: str,

@@ -144,3 +144,9 @@ SELECT VendorID AS vendor_id, CAST(count(*) AS BIGINT) AS trips,
          AS outside_span
 FROM (SELECT DISTINCT * FROM trips) GROUP BY 1
 """
+
+# Trips per UTC pickup time of day.
+TIME_COUNTS_SQL = f"""
+SELECT {_TIME} AS time, CAST(count(*) AS BIGINT) AS count
+FROM trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
+"""

@@ -74,6 +74,7 @@ def test_malformed_json_fails(spark, tmp_path):
         (countries.top_countries_per_region, countries_sql.TOP_COUNTRIES_PER_REGION_SQL),
         (countries.countries_region_summary, countries_sql.COUNTRIES_REGION_SUMMARY_SQL),
         (countries.countries_missing_capital, countries_sql.COUNTRIES_MISSING_CAPITAL_SQL),
+        (countries.top_countries, countries_sql.LARGEST_AFRICAN_COUNTRIES_SQL),
     ],
 )
 def test_reports_match_sql(spark, folder, data_root, query, sql):

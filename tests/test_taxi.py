@@ -65,6 +65,8 @@ CASES = [
     (taxi.payment_type_summary, taxi_sql.PAYMENT_TYPE_SUMMARY_SQL),
     (taxi.vendor_hourly_load, taxi_sql.VENDOR_HOURLY_LOAD_SQL),
     (taxi.trip_time_anomalies, taxi_sql.TRIP_TIME_ANOMALIES_SQL),
+    (taxi.popular_time, taxi_sql.TIME_COUNTS_SQL),
+    (taxi.distance_distribution, taxi_sql.DISTANCE_STATS_SQL),
 ]
 
 
