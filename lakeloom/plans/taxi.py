@@ -12,7 +12,8 @@ Conventions shared by every report:
   nothing extra. Reports keyed by zone count per location id first.
 * Times are UTC and truncated to the whole second.
 
-Functions named ``*_frame`` are pure DataFrame transforms. The functions taking
+Functions named ``*_frame`` are DataFrame transforms; ranked ones checkpoint
+their sorted aggregate when called (see ``operators.ranking``). The functions taking
 ``(spark, data_dir)`` read the tables ``trips`` and ``zones`` from a folder of
 Parquet tables; jobs that write take an output location.
 """
