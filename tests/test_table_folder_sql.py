@@ -46,8 +46,9 @@ def test_model_roundtrip_and_rejects(spark, odd, tmp_path):
         (jobs.stream_trips_dedup_job, streaming_sql.STREAM_TRIPS_DEDUP_SQL),
         (jobs.stream_borough_counts_job, streaming_sql.STREAM_BOROUGH_COUNTS_SQL),
         (jobs.stream_staged_ingest_job, streaming_sql.STREAM_STAGED_INGEST_SQL),
+        (jobs.stream_hourly_windows_job, streaming_sql.STREAM_HOURLY_WINDOWS_SQL),
     ],
-    ids=["topic_archive", "trips_dedup", "borough_counts", "staged_ingest"],
+    ids=["topic_archive", "trips_dedup", "borough_counts", "staged_ingest", "hourly_windows"],
 )
 def test_streams_end_where_batch_sql_does(spark, odd, job, sql):
     assert_matches_sql(job(spark, str(odd)), odd, sql)
