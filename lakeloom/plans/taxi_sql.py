@@ -150,3 +150,12 @@ TIME_COUNTS_SQL = f"""
 SELECT {_TIME} AS time, CAST(count(*) AS BIGINT) AS count
 FROM trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
 """
+
+# The twenty busiest pickup times with their counts; the bounded-memory report
+# counts exactly, so its estimates equal these counts.
+APPROX_TOP_TIMES_SQL = f"""
+WITH c AS (SELECT {_TIME} AS time, CAST(count(*) AS BIGINT) AS est_count
+           FROM trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1),
+r AS (SELECT time, est_count, CAST(row_number() OVER (ORDER BY est_count DESC, time) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 20
+"""

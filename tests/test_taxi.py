@@ -59,6 +59,7 @@ CASES = [
     (taxi.intra_borough_trips, taxi_sql.INTRA_BOROUGH_TRIPS_SQL),
     (taxi.busiest_dropoff_zones, taxi_sql.BUSIEST_DROPOFF_ZONES_SQL),
     (taxi.top_times, taxi_sql.TOP_TIMES_SQL),
+    (taxi.approx_top_times, taxi_sql.APPROX_TOP_TIMES_SQL),
     (taxi.borough_top_times, taxi_sql.BOROUGH_TOP_TIMES_SQL),
     (taxi.hourly_trip_counts, taxi_sql.HOURLY_TRIP_COUNTS_SQL),
     (taxi.trips_enriched, taxi_sql.TRIPS_ENRICHED_SQL),
