@@ -121,3 +121,18 @@ def test_catalog_tables_and_views(spark, folder, tmp_path):
     assert_matches_sql(spark.table("flights_test.intra_state_flights"), folder, flights_sql.INTRA_STATE_FLIGHTS_SQL)
     names = {r["airport_name"] for r in spark.table("flights_test.popular_airports").collect()}
     assert "Riverton Regional  " in names
+
+
+def test_catalog_follows_a_new_folder(spark, folder, tmp_path):
+    paths = []
+    for name, rows in (("first", FLIGHTS[:4]), ("second", FLIGHTS)):
+        path = str(tmp_path / name)
+        spark.createDataFrame(rows, FLIGHT_SCHEMA).write.option("header", "true").csv(path)
+        paths.append(path)
+    airports = str(tmp_path / "airports")
+    spark.createDataFrame(AIRPORTS, flights.AIRPORTS_DDL).write.option("header", "true").csv(airports)
+    first = dict((r[0], r[2]) for r in flights.setup_catalog(spark, paths[0], airports, database="moving").collect())
+    second = dict((r[0], r[2]) for r in flights.setup_catalog(spark, paths[1], airports, database="moving").collect())
+    assert (first["flights"], second["flights"]) == (4, len(FLIGHTS))
+    # The earlier folder is left as it was.
+    assert spark.read.option("header", "true").csv(paths[0]).count() == 4
