@@ -79,6 +79,13 @@ def _read_contents(root: str):
     return run
 
 
+def _default_parallelism(spark: SparkSession) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def read_staging_tree(spark: SparkSession, root: str, num_partitions: int | None = None) -> DataFrame:
     """``dir, file_name, content`` for every file below ``root``, names starting
     with ``_`` or ``.`` included (Spark's file sources skip those).
@@ -91,7 +98,7 @@ def read_staging_tree(spark: SparkSession, root: str, num_partitions: int | None
 
     filesystem, base = _filesystem(root)
     entries = [info.base_name for info in filesystem.get_file_info(fs.FileSelector(base.rstrip("/") or "/"))]
-    parts = num_partitions or spark.sparkContext.defaultParallelism
+    parts = num_partitions or _default_parallelism(spark)
     listing = (
         spark.createDataFrame([(e,) for e in entries], "entry STRING")
         .repartition(max(1, min(len(entries), parts)))
