@@ -54,12 +54,18 @@ def shortest_double_text(c: Column) -> Column:
     """A double written as the shortest decimal that reads back to it, with at
     least one digit after the point (``5.0``, ``0.2``, ``0.0001``).
 
-    Spark's double-to-string cast already yields the shortest round-trip digits
-    but switches to scientific notation (``1.0E-4``) for very small or large
-    values; those digits are re-read as an exact decimal and printed plainly.
+    Spark's double-to-string cast already yields round-trip digits but switches to
+    scientific notation (``1.0E-4``) for very small or large values; there the decimal
+    point is moved within the text, so no digit is lost at any size.
     """
     text = c.cast("string")
-    plain = text.try_cast("decimal(38,20)").cast("string")
-    trimmed = F.regexp_replace(plain, r"(\.\d*?)0+$", "$1")
-    with_fraction = F.regexp_replace(trimmed, r"\.$", ".0")
-    return F.when(F.instr(text, "E") > 0, F.coalesce(with_fraction, text)).otherwise(text)
+    sign = F.regexp_extract(text, r"^-?", 0)
+    digits = F.concat(
+        F.regexp_extract(text, r"^-?(\d)\.", 1), F.regexp_replace(F.regexp_extract(text, r"\.(\d+)E", 1), r"^0$", "")
+    )
+    exponent = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, exponent + 1, "0")
+    fraction = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
+    return F.when(exponent < 0, small).when(exponent >= 0, large).otherwise(text)

@@ -1,17 +1,21 @@
 """Bestseller CSV files to JSON book messages and back.
 
 ``parse_books`` reads CSV files whose columns are found by header name in each
-file, so files with reordered or extra columns parse alike. Each file is read
-whole (one row per file, files in parallel) and split into lines; the header
-travels with its file's lines, so no join is needed to apply it.
+file, so files with reordered or extra columns parse alike. Files are grouped by
+their header line, each group is read by Spark's CSV reader, which splits large
+files over several tasks, and the groups are united by column name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+import re
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.functions.text import split_lines
 from lakeloom.session import scratch_path
 from lakeloom.sinks.topics import publish
 from lakeloom.plans import topics
@@ -30,55 +34,47 @@ BOOK_COLUMNS = (
 # JSON field names of a book message, in message order.
 MESSAGE_FIELDS = ("name", "author", "userRating", "reviews", "price", "year", "genre")
 
-# Widest CSV record handled; fields beyond it are ignored.
-MAX_CSV_FIELDS = 32
-
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+_GLOB_SIGNS = re.compile(r"([\\{}\[\]*?])")
 
-def csv_fields(line: Column, width: int = MAX_CSV_FIELDS) -> Column:
-    """Parse one CSV record into an array of text fields (quotes removed,
-    doubled quotes made single, missing fields null)."""
-    schema = ", ".join(f"f{i} STRING" for i in range(width))
-    parsed = F.from_csv(line, schema, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
+def file_layouts(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """``(header line, files)`` for every distinct header of the files below ``path``.
 
-def book_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file, positions, line_no, line`` for every data line of the CSV files
-    below ``path``. ``positions`` holds the 1-based field position of each
-    output column in that file's header (0 when absent); the header is parsed
-    once per file, before the lines are split out."""
-    names = [header for _, header in BOOK_COLUMNS]
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file"), split_lines(F.col("value")).alias("lines"))
+    Files are read in splits of any size; the header is the first row that was read from
+    the start of a file. Like Spark's own file index, the driver holds the file names.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    first = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place")
     )
-    header = csv_fields(F.get(F.col("lines"), 0))
-    with_positions = files.select(
-        "file", "lines", F.array(*[F.array_position(header, h).cast("int") for h in names]).alias("positions")
+    headers = first.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [(r["header"], r["files"]) for r in layouts.orderBy("header").collect()]
+
+
+def read_layout(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
+    """The seven text columns of files that share a header line; absent columns and empty
+    fields become ''. Of columns with the same name the first counts."""
+    names = next(csv.reader([header.removeprefix("\ufeff")]), [])
+    schema = ", ".join(f"f{i} STRING" for i in range(len(names)))
+    # File names come percent-encoded, and the reader takes some signs as patterns.
+    paths = [_GLOB_SIGNS.sub(r"\\\1", unquote(f)) for f in files]
+    rows = spark.read.options(**_CSV_OPTIONS, maxColumns=max(20_480, len(names) + 1)).schema(schema).csv(paths)
+    return rows.select(
+        *[
+            (F.coalesce(f"f{names.index(title)}", F.lit("")) if title in names else F.lit("")).alias(column)
+            for column, title in BOOK_COLUMNS
+        ]
     )
-    return with_positions.select(
-        "file", "positions", F.posexplode("lines").alias("line_no", "line")
-    ).where(F.col("line_no") > 0)
-
-
-def books_from_lines(lines: DataFrame) -> DataFrame:
-    """Seven text columns found by header position; empty fields become ''."""
-    fields = csv_fields(F.col("line"))
-    parsed = lines.select(F.col("positions").alias("p"), fields.alias("v"))
-    columns = []
-    for index, (out_name, _) in enumerate(BOOK_COLUMNS):
-        pos = F.col("p")[index]
-        value = F.when(pos > 0, F.element_at(F.col("v"), F.greatest(pos, F.lit(1))))
-        columns.append(F.coalesce(value, F.lit("")).alias(out_name))
-    return parsed.select(*columns)
 
 
 def parse_books(spark: SparkSession, path: str) -> DataFrame:
     """Read the bestseller CSV files below ``path`` into seven text columns."""
-    return books_from_lines(book_lines(spark, path))
+    layouts = [read_layout(spark, header, files) for header, files in file_layouts(spark, path) if header]
+    if not layouts:
+        return spark.createDataFrame([], ", ".join(f"{column} STRING" for column, _ in BOOK_COLUMNS))
+    return reduce(DataFrame.unionByName, layouts)
 
 
 def book_messages(books: DataFrame) -> DataFrame:

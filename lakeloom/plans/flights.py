@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lakeloom.operators.joins import maybe_broadcast
 from lakeloom.operators.ranking import global_rank, top_k, top_n_per_group
 from lakeloom.session import scratch_path
+from lakeloom.sinks.files import write_quarantine
 from lakeloom.sources.files import read_table
 
 FLIGHT_COLUMNS = (
@@ -301,9 +302,7 @@ def flights_quarantine(spark: SparkSession, data_dir: str, output_path: str | No
     and the rest to ``<out>/outcome=clean`` in one pass; return the failing rows."""
     out = output_path or scratch_path(spark, "flights_quarantine")
     tagged = quarantine_frame(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))
-    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
-    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return spark.read.parquet(f"{out}/outcome=quarantined").select(*FLIGHT_COLUMNS, "reason")
+    return write_quarantine(tagged, out).select(*FLIGHT_COLUMNS, "reason")
 
 
 # ---------------------------------------------------------------- SQL catalog

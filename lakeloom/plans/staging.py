@@ -12,6 +12,7 @@ without ``/``) whose name does not contain ``.inprogress``. Lines end at ``\\n``
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.text import line_count, split_lines, utf8_length
 from lakeloom.session import scratch_path
+from lakeloom.sinks.files import write_partitioned
 from lakeloom.sources.files import read_table
 
 UNFINISHED_MARKER = ".inprogress"
@@ -73,7 +75,7 @@ def _read_contents(root: str):
             contents = []
             for path in batch["path"]:
                 with filesystem.open_input_stream(path) as stream:
-                    contents.append(stream.read().decode("utf-8", errors="replace"))
+                    contents.append(stream.read().decode("utf-8"))
             yield pd.DataFrame({"dir": batch["dir"], "file_name": batch["file_name"], "content": contents})
 
     return run
@@ -162,33 +164,43 @@ def merged_lines_frame(files: DataFrame) -> DataFrame:
     """``dir, line_no, line``: the selected files of each directory merged in
     file-name order (byte order), each file's lines in order.
 
-    Lines are split next to the file that holds them, then hash-partitioned by
-    directory once; the numbering runs inside that partitioning, which is also
-    the one the single-file-per-directory write needs, so file contents are read
-    once and shuffled once.
+    Lines are numbered from the files' line counts, one small row per file, so a
+    directory with very many lines is never sorted or numbered in one task.
     """
-    lines = file_lines(selected(files)).repartition("dir")
-    in_dir = Window.partitionBy("dir").orderBy("file_name", "file_line")
-    return lines.select("dir", F.row_number().over(in_dir).cast("long").alias("line_no"), "line")
+    chosen = selected(files)
+    earlier = Window.partitionBy("dir").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    counts = chosen.select("dir", "file_name", line_count(F.col("content")).alias("lines"))
+    starts = counts.select("dir", "file_name", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return (
+        file_lines(chosen)
+        .join(starts, ["dir", "file_name"])
+        .select("dir", (F.col("before") + F.col("file_line")).cast("long").alias("line_no"), "line")
+    )
 
 
-def compact(files: DataFrame, target: str) -> DataFrame:
-    """Write one text file per directory with selected files, below ``target``
-    in a folder ``dir=<name>``; a rerun replaces those folders (and only them).
+def compact(files: DataFrame, target: str, writers: int = 8) -> DataFrame:
+    """Write one text file in ``<target>/<dir>/`` for every directory with selected
+    files, an empty one if they have no lines. A rerun replaces those directories and
+    nothing else.
 
-    One file per directory means one writing task per directory; all other work
-    is spread over the files. Returns the merged lines that were written.
+    The merged lines are first written as a scratch table split by directory, where
+    large directories keep several tasks busy. One small job per directory then writes
+    its single file, ``writers`` of them at a time. Returns the merged lines.
     """
+    spark = files.sparkSession
+    scratch = scratch_path(spark, "merged_lines")
     merged = merged_lines_frame(files)
-    (
-        merged.sortWithinPartitions("dir", "line_no")
-        .select("dir", "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dir")
-        .text(target)
-    )
-    return merged
+    write_partitioned(merged, scratch, ["dir"], sort_cols=["line_no"])
+    table = spark.read.schema("line_no BIGINT, line STRING, dir STRING").parquet(scratch)
+
+    def write_directory(name: str) -> None:
+        lines = table.where(F.col("dir") == name).repartition(1).sortWithinPartitions("line_no")
+        lines.select("line").write.mode("overwrite").text(f"{target.rstrip('/')}/{name}")
+
+    names = [r["dir"] for r in selected(files).select("dir").distinct().collect()]
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(write_directory, names))
+    return table.select("dir", "line_no", "line")
 
 
 def staging_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -37,8 +37,8 @@ from lakeloom.functions.time import (
 from lakeloom.operators.joins import maybe_broadcast
 from lakeloom.operators.ranking import global_rank, top_k, top_n_per_group
 from lakeloom.session import scratch_path
-from lakeloom.sinks.files import write_partitioned, write_single_parquet, write_single_text
-from lakeloom.sinks.jdbc import LOCAL_JDBC_URL, write_table
+from lakeloom.sinks.files import write_partitioned, write_quarantine, write_single_parquet, write_single_text
+from lakeloom.sinks.jdbc import write_table
 from lakeloom.sources.files import read_csv_header, read_table
 from lakeloom.sources.jdbc import read_table as read_jdbc_table
 
@@ -312,7 +312,7 @@ def distance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_report(
     spark: SparkSession,
     data_dir: str,
-    url: str = LOCAL_JDBC_URL,
+    url: str,
     table: str = "distance_distribution",
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
@@ -438,35 +438,30 @@ def trips_quarantine(spark: SparkSession, data_dir: str, output_path: str | None
     ``trip_id, reason`` rows. Every distinct trip lands in exactly one side."""
     out = output_path or scratch_path(spark, "trips_quarantine")
     flagged = quarantine_frame(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones"))
-    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
-    (
-        flagged.withColumn("outcome", outcome)
-        .write.mode("overwrite")
-        .partitionBy("outcome")
-        .parquet(out)
-    )
-    return spark.read.parquet(f"{out}/outcome=quarantined").select("trip_id", "reason")
+    return write_quarantine(flagged, out).select("trip_id", "reason")
 
 
 def trips_partitioned_write(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write distinct trips into one folder per UTC pickup date, replacing only
     the dates present in the input (other date folders stay as they were), and
-    return ``pickup_date, rows`` counted from the folders on disk."""
+    return ``pickup_date, rows`` of the dates written, counted from their folders."""
     out = output_path or scratch_path(spark, "trips_by_date")
-    dated = distinct_trips_frame(read_table(spark, data_dir, "trips")).withColumn(
-        "pickup_date", utc_date(F.col(PICKUP))
-    )
+    trips = read_table(spark, data_dir, "trips")
+    dated = distinct_trips_frame(trips).withColumn("pickup_date", utc_date(F.col(PICKUP)))
     write_partitioned(dated, out, ["pickup_date"], sort_cols=["trip_id"])
-    return (
+    present = trips.select(utc_date(F.col(PICKUP)).alias("pickup_date")).distinct()
+    counted = (
         spark.read.parquet(out)
         .groupBy(F.col("pickup_date").cast("date").alias("pickup_date"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+    return counted.join(present, counted.pickup_date.eqNullSafe(present.pickup_date), "left_semi")
 
 
 def payment_summary_frame(trips: DataFrame) -> DataFrame:
     """``payment_type, trips, mean_fare, mean_total`` over distinct trips."""
-    return distinct_trips_frame(trips).groupBy("payment_type").agg(
+    paid = trips.select("trip_id", "payment_type", "fare_amount", "total_amount")
+    return distinct_trips_frame(paid).groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("fare_amount").alias("mean_fare"),
         F.avg("total_amount").alias("mean_total"),
@@ -483,7 +478,7 @@ def vendor_hourly_frame(trips: DataFrame) -> DataFrame:
     across all dates, the vendor's daily load curve."""
     ts = F.col(PICKUP)
     return (
-        distinct_trips_frame(trips)
+        distinct_trips_frame(trips.select("trip_id", "VendorID", PICKUP))
         .where(ts.isNotNull())
         .groupBy(F.col("VendorID").alias("vendor_id"), utc_hour(ts).alias("hour"))
         .agg(F.count(F.lit(1)).alias("trips"))
@@ -504,7 +499,8 @@ def time_anomalies_frame(
     pickup, dropoff = F.col(PICKUP), F.col("tpep_dropoff_datetime")
     day = utc_date(pickup)
     outside = (day < F.lit(span_start).cast("date")) | (day > F.lit(span_end).cast("date"))
-    return distinct_trips_frame(trips).groupBy(F.col("VendorID").alias("vendor_id")).agg(
+    timed = trips.select("trip_id", "VendorID", PICKUP, "tpep_dropoff_datetime")
+    return distinct_trips_frame(timed).groupBy(F.col("VendorID").alias("vendor_id")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(F.when(dropoff < pickup, F.lit(1))).alias("dropoff_before_pickup"),
         F.count(F.when(outside, F.lit(1))).alias("outside_span"),

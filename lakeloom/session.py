@@ -36,15 +36,23 @@ DEFAULT_CONF = {
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
+# The driver keeps a size for every pair of map and reduce tasks, so their number is bounded.
+MAX_SHUFFLE_PARTITIONS = 20_000
+
+
 def recommended_shuffle_partitions(
-    input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8
+    shuffled_bytes: int,
+    target_bytes: int = TARGET_PARTITION_BYTES,
+    minimum: int = 8,
+    maximum: int = MAX_SHUFFLE_PARTITIONS,
 ) -> int:
-    """Shuffle partitions so that each holds about ``target_bytes`` of input.
+    """Shuffle partitions so that each holds about ``target_bytes`` of what is shuffled.
 
-    At 100 TB this gives about 800,000 partitions; adaptive execution then
-    coalesces those that turn out small after filters and partial aggregates.
+    Count the bytes that cross the shuffle, after columns are pruned and partial
+    aggregates merged, not the input's. Beyond ``maximum`` partitions grow instead, and
+    tasks spill to disk; adaptive execution joins those that turn out small.
     """
-    return max(minimum, -(-input_bytes // target_bytes))
+    return min(maximum, max(minimum, -(-shuffled_bytes // target_bytes)))
 
 
 def build_session(
@@ -52,12 +60,12 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
-    input_bytes: int | None = None,
+    shuffled_bytes: int | None = None,
 ) -> SparkSession:
     """Return a session with UTC time, adaptive execution and skew handling on.
 
     On a cluster leave ``master`` unset so spark-submit decides. Pass
-    ``input_bytes`` (the size of the largest input) to size shuffles at about
+    ``shuffled_bytes`` (what the largest shuffle moves) to size shuffles at about
     128 MB per partition, or ``shuffle_partitions`` to set the count directly;
     adaptive execution coalesces small partitions and splits skewed ones.
     """
@@ -65,8 +73,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    if input_bytes and not shuffle_partitions:
-        shuffle_partitions = recommended_shuffle_partitions(input_bytes)
+    if shuffled_bytes and not shuffle_partitions:
+        shuffle_partitions = recommended_shuffle_partitions(shuffled_bytes)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
         conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file or folder that Spark can reach; nothing is read.
+
+    Any failure other than a missing path is raised.
+    """
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def read_csv_header(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read CSV files with a header line; every column stays a string.
 

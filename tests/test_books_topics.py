@@ -47,6 +47,23 @@ def test_parse_finds_columns_by_header(spark, csv_root):
     )
 
 
+def test_parse_finds_late_columns_and_splits_large_files(spark, tmp_path):
+    names = [f"Extra {i}" for i in range(40)]
+    header = ",".join([*names[:39], "Name", "Author", names[39]])
+    row = ",".join([*["x"] * 39, "Late, but found".join('""'), "Ann", "y"])
+    odd_name = tmp_path / "b [1] 100%.csv"
+    odd_name.write_text("\n".join([header, *[row] * 4000]) + "\n", encoding="utf-8")
+    (tmp_path / "empty.csv").write_text("")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        parsed = books.parse_books(spark, str(tmp_path))
+        assert parsed.rdd.getNumPartitions() > 3
+        assert [tuple(r) for r in parsed.distinct().collect()] == [("Late, but found", "Ann", "", "", "", "", "")]
+        assert parsed.count() == 4000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_publish_writes_compact_json_with_equal_key(spark, csv_root, tmp_path):
     published = books.publish_books(spark, str(csv_root), topic_path=str(tmp_path / "topics")).collect()
     assert len(published) == 4

@@ -136,3 +136,13 @@ def test_catalog_follows_a_new_folder(spark, folder, tmp_path):
     assert (first["flights"], second["flights"]) == (4, len(FLIGHTS))
     # The earlier folder is left as it was.
     assert spark.read.option("header", "true").csv(paths[0]).count() == 4
+
+
+def test_quarantine_of_clean_flights_is_empty(spark, tmp_path):
+    flights_table = ([(1, 1, "AA", 1, 1, 0, 0, 5)], ", ".join(f"{c} {'STRING' if c == 'Carrier' else 'BIGINT' if c == 'FlightId' else 'INT'}" for c in flights.FLIGHT_COLUMNS))
+    airports = ([(1, "A", "CA", "A")], "airport_id INT, city STRING, state STRING, name STRING")
+    folder = write_tables(spark, tmp_path, {"flights": flights_table, "airports": airports})
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        assert flights.flights_quarantine(spark, str(folder), out).count() == 0
+        assert spark.read.parquet(out).count() == 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.text import shortest_double_text
 from lakeloom.ml import flowers
+from lakeloom.sources.topics import RECORD_SCHEMA
 from tests.conftest import write_tables
 
 
@@ -114,7 +115,7 @@ def test_prediction_values_use_shortest_doubles(spark, folder, tmp_path):
     ]
     small = spark.createDataFrame([(0.0001,), (12345678.5,), (1e22,), (-0.5,)], "x DOUBLE")
     assert [r[0] for r in small.select(shortest_double_text(F.col("x"))).collect()] == [
-        "0.0001", "12345678.5", "1.0E22", "-0.5"
+        "0.0001", "12345678.5", "1" + "0" * 22 + ".0", "-0.5"
     ]
 
 
@@ -126,3 +127,45 @@ def test_batch_rejects_keep_values_unchanged(spark):
     )
     got = sorted((r["offset"], r["value"]) for r in flowers.rejects_frame(records).collect())
     assert got == [(i, m) for i, (m, valid, _) in enumerate(MESSAGES) if not valid]
+
+
+def test_small_and_large_numbers_keep_their_digits(spark):
+    values = [1.2345678901234568e-5, 1e-25, -2.5e-10, 1.5e20, 1e7, 123456789.5, 0.25, 5.0, 0.0]
+    table = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    texts = [r[0] for r in table.select(shortest_double_text(F.col("x"))).collect()]
+    assert [float(t) for t in texts] == values
+    assert texts[:5] == ["0.000012345678901234568", "0." + "0" * 24 + "1", "-0.00000000025", "150000000000000000000.0", "10000000.0"]
+
+
+def test_long_and_wide_messages_are_rejected(spark):
+    """Made-up messages: a very long quoted value and a record of very many fields."""
+    long, wide = '"' + "x" * 200_000 + '"', "," * 50_000
+    records = spark.createDataFrame(
+        [("input", 0, 0, None, long, None), ("input", 0, 1, None, wide, None), ("input", 0, 2, None, '"1",2,3,4', None)],
+        RECORD_SCHEMA,
+    )
+    assert sorted(r["offset"] for r in flowers.rejects_frame(records).collect()) == [0, 1]
+
+
+def test_batch_scoring_rows(spark, folder, tmp_path):
+    messages = ["5.0,3.0,1.0,0.5", " 5.0, 3.0,4.0,1.0", "5.0,3.0,5.0,3.0", "5.0,3.0,5.0", "a,b,c,d"]
+    rows = [("input", 0, i, None, m, None) for i, m in enumerate(messages)] + [("books", 0, 0, None, messages[0], None)]
+    tables = write_tables(spark, tmp_path / "log", {"topic_log": (rows, RECORD_SCHEMA)})
+    model = str(tmp_path / "model")
+    flowers.flower_model_training(spark, str(folder), model).collect()
+    scored = flowers.flower_batch_scoring(spark, str(tables), model).orderBy("offset").collect()
+    assert [tuple(r) for r in scored] == [
+        (0, 0, 5.0, 3.0, 1.0, 0.5, 0.0, "setosa"),
+        (0, 1, 5.0, 3.0, 4.0, 1.0, 1.0, "versicolor"),
+        (0, 2, 5.0, 3.0, 5.0, 3.0, 2.0, "virginica"),
+    ]
+
+
+def test_a_damaged_model_is_an_error_and_stays(spark, folder, tmp_path):
+    model = tmp_path / "model"
+    flowers.load_or_train(spark, str(folder), str(model))
+    (model / "metadata").rename(tmp_path / "metadata")
+    before = sorted(str(p) for p in model.rglob("*"))
+    with pytest.raises(Exception):
+        flowers.load_or_train(spark, str(folder), str(model))
+    assert sorted(str(p) for p in model.rglob("*")) == before

@@ -64,4 +64,5 @@ def test_column_functions(spark):
 def test_shuffle_sizing():
     assert recommended_shuffle_partitions(0) == 8
     assert recommended_shuffle_partitions(10 * 128 * 1024 * 1024 + 1) == 11
-    assert recommended_shuffle_partitions(100 * 1024**4) == 819200
+    # A count that the driver can track, however much is shuffled.
+    assert recommended_shuffle_partitions(100 * 1024**4) == 20_000

@@ -20,6 +20,7 @@ FILES = [
     ("2026-02-14", "p3.csv.inprogress", "y\n", T),
     ("2026-02-15", "only.csv", "id,note\n1,\"a, b\"\n1,\"a, b\"\nlone\rcr\n", T),
     ("2026-02-16", "wip.csv.inprogress", "z\n", T),
+    ("2026-02-17", "empty.csv", "", T),
     ("", "root.csv", "r\n", T),
     ("2026-02-15/retry", "nested.csv", "n\n", T),
 ]
@@ -35,11 +36,11 @@ def test_selection_and_inventory(spark, folder):
     selection = staging.staged_file_selection(spark, str(folder))
     assert_matches_sql(selection, folder, staging_sql.STAGED_FILE_SELECTION_SQL)
     lines = {r["file_name"]: r["lines"] for r in selection.collect()}
-    assert lines == {"b.csv": 1, "a.csv": 2, "_hidden.csv": 2, ".dot.csv": 0, "only.csv": 4}
+    assert lines == {"b.csv": 1, "a.csv": 2, "_hidden.csv": 2, ".dot.csv": 0, "only.csv": 4, "empty.csv": 0}
     inventory = staging.staged_inventory(spark, str(folder))
     assert_matches_sql(inventory, folder, staging_sql.STAGED_INVENTORY_SQL)
     rows = {r["dir"]: tuple(r)[1:] for r in inventory.collect()}
-    assert rows == {"2026-02-14": (6, 2, 4, 5), "2026-02-15": (1, 0, 1, 4), "2026-02-16": (1, 1, 0, 0)}
+    assert rows == {"2026-02-14": (6, 2, 4, 5), "2026-02-15": (1, 0, 1, 4), "2026-02-16": (1, 1, 0, 0), "2026-02-17": (1, 0, 1, 0)}
 
 
 def test_compaction_merges_in_name_order_and_reruns_identically(spark, folder, tmp_path):
@@ -49,15 +50,15 @@ def test_compaction_merges_in_name_order_and_reruns_identically(spark, folder, t
     snapshot = {}
     for _ in range(2):
         staging.staging_compaction(spark, str(folder), str(out))
-        dirs = sorted(glob.glob(str(out / "dir=*")))
-        assert [d.rsplit("=", 1)[1] for d in dirs] == ["2026-02-14", "2026-02-15"]
+        dirs = sorted(glob.glob(str(out / "*")))
+        assert [d.rsplit("/", 1)[1] for d in dirs] == ["2026-02-14", "2026-02-15", "2026-02-17"]
         for d in dirs:
             files = glob.glob(f"{d}/part-*")
             assert len(files) == 1
             content = open(files[0], encoding="utf-8", newline="").read()
             snapshot.setdefault(d, content)
             assert snapshot[d] == content
-    merged = open(glob.glob(str(out / "dir=2026-02-14" / "part-*"))[0], encoding="utf-8").read().splitlines()
+    merged = open(glob.glob(str(out / "2026-02-14" / "part-*"))[0], encoding="utf-8").read().splitlines()
     # Byte order puts '.' and '_' names first: ".dot.csv" is empty, then "_hidden.csv".
     assert merged == ["h1", "h2", "a", "b", "c"]
     # The source rows are never changed.

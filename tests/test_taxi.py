@@ -146,6 +146,29 @@ def test_dedup_and_quarantine(spark, folder, tmp_path):
     assert dict(quarantined.collect()) == {4: "bad_distance", 5: "no_zone", 6: "no_zone", 7: "no_zone"}
 
 
+def test_quarantine_follows_repairs_and_clean_input(spark, tmp_path):
+    """Made-up trips: one has a bad distance, which is repaired before the rerun."""
+    zones = ([("1", "North", "Z", "s")], "LocationID STRING, Borough STRING, Zone STRING, service_zone STRING")
+    out = str(tmp_path / "out")
+    seen = []
+    for run, distance in enumerate((-1.0, 2.0)):
+        trips = ([(1, 1, 3.0), (2, 1, distance)], "trip_id BIGINT, DOLocationID INT, trip_distance DOUBLE")
+        folder = write_tables(spark, tmp_path / f"run{run}", {"trips": trips, "zones": zones})
+        seen.append([tuple(r) for r in taxi.trips_quarantine(spark, str(folder), out).collect()])
+    assert seen == [[(2, "bad_distance")], []]
+    kept = spark.read.parquet(out).select("trip_id", "outcome").collect()
+    assert sorted(map(tuple, kept)) == [(1, "clean"), (2, "clean")]
+
+
+def test_summaries_read_only_their_columns(spark, folder):
+    for query, columns in (
+        (taxi.payment_type_summary, 4), (taxi.vendor_hourly_load, 3), (taxi.trip_time_anomalies, 4)
+    ):
+        plan = query(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
+        schema = plan.split("ReadSchema: struct<")[1].split(">")[0]
+        assert len(schema.split(",")) == columns, schema
+
+
 def test_partitioned_write_replaces_only_dates_present(spark, folder, tmp_path):
     out = tmp_path / "by_date"
     untouched = out / "pickup_date=2020-01-01"
@@ -155,7 +178,7 @@ def test_partitioned_write_replaces_only_dates_present(spark, folder, tmp_path):
         result = taxi.trips_partitioned_write(spark, str(folder), str(out))
     counts = {str(r["pickup_date"]): r["rows"] for r in result.collect()}
     assert sorted(os.listdir(untouched)) == before
-    assert counts.pop("2020-01-01") == 1
+    assert "2020-01-01" not in counts
     assert counts["2026-01-06"] == 2
     assert counts["2025-02-01"] == 1
     assert sum(counts.values()) == 9
