@@ -100,11 +100,10 @@ def id_ranges(docs: DataFrame, doc_id: str, ranges: int) -> tuple[Bucketizer, li
     the smallest id of every range that has rows, in order. Only the id column is read.
     """
     place = F.col(doc_id).cast("double").alias("place")
-    shares = [i / ranges for i in range(1, ranges)]
-    cuts = docs.select(place).agg(F.percentile_approx("place", shares or [0.5], 100 * ranges)).first()[0] or []
-    inner = sorted(set(cuts)) if shares else []
+    shares = [i / ranges for i in range(1, ranges)] or [1.0]
+    cuts = docs.select(place).agg(F.percentile_approx("place", shares, 100 * ranges)).first()[0] or [0.0]
     bucketizer = Bucketizer(
-        splits=[float("-inf"), *inner, float("inf")], inputCol="place", outputCol="range", handleInvalid="error"
+        splits=[float("-inf"), *sorted(set(cuts)), float("inf")], inputCol="place", outputCol="range", handleInvalid="error"
     )
     own = docs.select(F.col(doc_id).alias("id"), place).dropna()
     heads = bucketizer.transform(own).groupBy(F.col("range").cast("int").alias("range")).agg(F.min("id").alias("id"))
