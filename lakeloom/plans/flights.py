@@ -277,6 +277,24 @@ def flights_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_frame(read_table(spark, data_dir, "flights"))
 
 
+def delay_percentiles_frame(flights: DataFrame, airports: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """``airport_name, delays, p50, p90, p99``: departure delays per origin airport name.
+
+    Quantiles come from mergeable summaries, one per name and task; a value's rank is off by
+    at most the group's size divided by ``accuracy``.
+    """
+    names = maybe_broadcast(airports.select(F.col("airport_id").alias("OriginAirportID"), F.col("name").alias("airport_name")))
+    found = flights.select("OriginAirportID", "DepDelay").join(names, "OriginAirportID").groupBy("airport_name").agg(
+        F.count("DepDelay").alias("delays"), F.percentile_approx("DepDelay", [0.5, 0.9, 0.99], accuracy).alias("q")
+    )
+    return found.select("airport_name", "delays", *[F.col("q")[i].alias(p) for i, p in enumerate(("p50", "p90", "p99"))])
+
+
+def airport_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of departure delay per origin airport name."""
+    return delay_percentiles_frame(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))
+
+
 def flights_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Any n rows of the flights table."""
     return read_table(spark, data_dir, "flights").limit(n)

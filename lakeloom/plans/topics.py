@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.operators.ranking import top_n_per_group
-from lakeloom.sources.files import table_path
+from lakeloom.sources.files import read_table, table_path
 from lakeloom.sources.topics import read_topic_batch
 
 
@@ -109,3 +109,48 @@ def partition_summary_frame(records: DataFrame) -> DataFrame:
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message counts, offset range and offset gaps per topic partition."""
     return partition_summary_frame(topic_log(spark, data_dir))
+
+
+#: Offsets per block when messages are counted; bounds what is compared one by one.
+LAG_BLOCK = 4096
+
+
+def consumer_lag_frame(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """``group, topic, partition, committed_offset, lag``: messages from each group's
+    committed offset on, null where nothing was committed.
+
+    Messages are counted per block of offsets first. A running sum over the few blocks of a
+    partition gives what lies in later blocks, and only messages of a commit's own block are
+    compared with it one by one.
+    """
+    place = ["topic", "partition", "block"]
+    offsets = records.select("topic", "partition", F.floor(F.col("offset") / LAG_BLOCK).alias("block"), "offset")
+    wanted = (
+        commits.where(F.col("committed_offset").isNotNull())
+        .select("topic", "partition", F.floor(F.col("committed_offset") / LAG_BLOCK).alias("block"), "committed_offset")
+        .distinct()
+    )
+    blocks = offsets.groupBy(*place).agg(F.count(F.lit(1)).alias("messages"))
+    marks = wanted.select(*place).distinct().select(*place, F.lit(0).cast("long").alias("messages"))
+    # At a commit's own block the range ends just before it, whatever order equal blocks have.
+    later = Window.partitionBy("topic", "partition").orderBy(F.desc("block")).rangeBetween(Window.unboundedPreceding, -1)
+    after = (
+        blocks.unionByName(marks).groupBy(*place).agg(F.sum("messages").alias("messages"))
+        .select(*place, F.coalesce(F.sum("messages").over(later), F.lit(0)).alias("after"))
+    )
+    near = (
+        wanted.join(offsets, place)
+        .where(F.col("offset") >= F.col("committed_offset"))
+        .groupBy("topic", "partition", "committed_offset")
+        .agg(F.count(F.lit(1)).alias("near"))
+    )
+    keys = ["topic", "partition", "committed_offset"]
+    lags = wanted.join(after, place).join(near, keys, "left").select(
+        *keys, (F.col("after") + F.coalesce("near", F.lit(0))).alias("lag")
+    )
+    return commits.join(lags, keys, "left").select("group", *keys, "lag")
+
+
+def topic_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that each consumer group has yet to read, per topic partition."""
+    return consumer_lag_frame(read_table(spark, data_dir, "consumer_offsets"), topic_log(spark, data_dir))

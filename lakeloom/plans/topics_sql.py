@@ -49,3 +49,11 @@ SELECT "partition", "offset",
        CASE WHEN is_object THEN json_extract_string(value, '$.genre') END AS genre
 FROM b
 """
+
+# Messages from each group's committed offset on.
+TOPIC_CONSUMER_LAG_SQL = """
+SELECT "group", topic, partition, committed_offset, CASE WHEN committed_offset IS NOT NULL THEN
+       (SELECT count(*) FROM topic_log l WHERE l.topic = c.topic AND l.partition = c.partition
+        AND l."offset" >= c.committed_offset) END AS lag
+FROM consumer_offsets c
+"""

@@ -25,13 +25,12 @@ SELECT dir, file_name, CAST(unnest(generate_series(1, len(lines))) AS BIGINT) AS
 FROM f
 """
 
-# Hourly pickup windows closed by the final watermark (latest pickup minus two
-# hours) when the whole table arrives in one batch: nothing is late yet, so
-# every row counts.
+# Hourly pickup windows, open ones included, when the whole table arrives in one batch:
+# every row counts, and the last row says that none came too late.
 STREAM_HOURLY_WINDOWS_SQL = """
-WITH t AS (SELECT timezone('UTC', tpep_pickup_datetime) AS ts FROM trips WHERE tpep_pickup_datetime IS NOT NULL),
-w AS (SELECT date_trunc('hour', ts) AS window_start FROM t)
+WITH w AS (SELECT date_trunc('hour', timezone('UTC', tpep_pickup_datetime)) AS window_start
+           FROM trips WHERE tpep_pickup_datetime IS NOT NULL)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, CAST(count(*) AS BIGINT) AS trips
 FROM w GROUP BY window_start
-HAVING window_start + INTERVAL 1 HOUR <= (SELECT max(ts) FROM t) - INTERVAL 2 HOUR
+UNION ALL SELECT NULL, NULL, 0
 """

@@ -33,7 +33,7 @@ def data_root() -> Path:
 
 def norm(value):
     if isinstance(value, float):
-        return "NaN" if math.isnan(value) else round(value, 6)
+        return "NaN" if math.isnan(value) else float(f"{value:.11g}")
     if isinstance(value, decimal.Decimal):
         return round(float(value), 6)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:

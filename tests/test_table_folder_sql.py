@@ -35,8 +35,7 @@ def test_model_roundtrip_and_rejects(spark, odd, tmp_path):
     assert_matches_sql(result, odd, flowers_sql.ROUNDTRIP_SQL)
     records = read_table(spark, str(odd), "topic_log")
     assert_matches_sql(flowers.rejects_frame(records), odd, flowers_sql.FLOWER_REJECTS_SQL)
-    model_path = str(tmp_path / "scoring_model")
-    assert_matches_sql(jobs.flower_stream_rejects_job(spark, str(odd), model_path), odd, flowers_sql.FLOWER_REJECTS_SQL)
+    assert_matches_sql(jobs.flower_stream_rejects_job(spark, str(odd)), odd, flowers_sql.FLOWER_REJECTS_SQL)
 
 
 @pytest.mark.parametrize(
