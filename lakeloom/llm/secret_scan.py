@@ -5,8 +5,8 @@ characters that has a digit is a candidate: a convolutional network reads it tog
 with the text around it and scores how much it looks like a secret. The network is
 written and trained in numpy on labelled findings, that is candidates the rules decided,
 topped up with generated keys and harmless identifiers. Scores are calibrated on
-findings kept aside, and each kind of candidate has the highest threshold that still
-recalls the wanted share of the secrets kept aside.
+findings kept aside, and each kind of candidate has a threshold that still recalls the
+wanted share of the secrets kept aside.
 """
 
 from __future__ import annotations
@@ -253,10 +253,14 @@ def _calibrate(model: SecretModel, findings: Sequence, rows: np.ndarray, labels:
     scores = 1 / (1 + np.exp(-(model.slope * logits + model.offset)))
     kinds = np.array([character_kind(f[0][f[1] : f[2]]) for f in findings])
     for kind in ("all", *sorted(set(kinds.tolist()))):
-        own = scores[(labels == 1) & ((kinds == kind) | (kind == "all"))]
+        same = (kinds == kind) | (kind == "all")
+        own, others = scores[(labels == 1) & same], scores[(labels == 0) & same]
         if kind == "all" or len(own) >= 20:
-            lowest = float(np.quantile(own, 1 - min_recall, method="lower")) if len(own) else 1.0
-            model.thresholds[kind] = max(0.5, lowest)
+            highest = float(np.quantile(own, 1 - min_recall, method="lower")) if len(own) else 1.0
+            harmless = float(others.max()) if len(others) else 0.0
+            # Where nothing harmless scores that high, the middle of the gap is safer for
+            # secrets unlike those seen.
+            model.thresholds[kind] = max(0.5, highest if harmless >= highest else (harmless + highest) / 2)
 
 
 # ---------------------------------------------------------------- over tables
