@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.text import array_first, decode_label, int_key, line_count, split_lines
 from lakeloom.functions.time import time_of_day, utc_date, utc_hour
-from lakeloom.operators.joins import fits_broadcast, join_dimension
+from lakeloom.operators.joins import fits_broadcast, maybe_broadcast
 from lakeloom.operators.ranking import global_rank, top_k, top_n_per_group
 from lakeloom.session import recommended_shuffle_partitions
 
@@ -39,7 +39,10 @@ def test_checked_broadcast(spark):
     small = spark.range(10)
     assert fits_broadcast(small, 10) and not fits_broadcast(small, 9)
     fact = spark.range(100).select((F.col("id") % 12).alias("k"))
-    joined = join_dimension(fact, small, fact.k == small.id, max_broadcast_rows=10)
+    wide = spark.createDataFrame([("x" * 1000,)] * 5, "text STRING")
+    assert fits_broadcast(wide, 10, 6000) and not fits_broadcast(wide, 10, 4000)
+    lookup = maybe_broadcast(small, 10)
+    joined = fact.join(lookup, fact.k == lookup.id)
     # Keys 10 and 11 (8 rows each) have no match.
     assert joined.count() == 84
 
