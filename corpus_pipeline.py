@@ -16,9 +16,12 @@ from lakeloom.session import scratch_path
 from lakeloom.sources.files import read_table
 
 
-def _own_columns(docs: DataFrame, **changed) -> list:
-    """The columns of ``docs`` from the struct column ``row``, some of them replaced."""
-    return [changed[c].alias(c) if c in changed else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
+def _recounted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, where there is one, brought in line with the text."""
+    if "n_chars" not in docs.columns:
+        return docs
+    length = F.when(F.col("n_chars").isNotNull(), F.length("text"))
+    return docs.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,16 +38,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret in the texts; all documents stay."""
     model = secret_scan.train_on_documents(docs)
-    rows = docs.select(F.struct("*").alias("row"), secret_scan.redacted_text(docs, model).alias("clean"))
-    changed = {"text": F.col("clean")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("row.n_chars").isNotNull(), F.length("clean").cast("long"))
-    return rows.select(*_own_columns(docs, **changed))
+    return _recounted(docs.withColumn("text", secret_scan.redacted_text(docs, model)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents of every source, some repeatedly, until its share is reached."""
-    return mixing.mixed_documents(docs)
+    return _recounted(mixing.mixed_documents(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
