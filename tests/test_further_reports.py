@@ -7,9 +7,10 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from lakeloom.ml import flowers
+from lakeloom.ml import flowers, tuning
 from lakeloom.plans import flights, staged_events, staged_events_sql, topics, topics_sql, trip_trends, trip_trends_sql, users
 from lakeloom.sinks.jdbc import write_table
 from tests.conftest import assert_matches_sql, duck_rows
@@ -99,3 +100,13 @@ def test_confusion_matrix_agrees_with_the_training_report(spark, data_root, tmp_
     assert sum(r["samples"] for r in matrix) == report["test_rows"]
     right = sum(r["samples"] for r in matrix if r["label"] == r["prediction"])
     assert math.isclose(right / report["test_rows"], report["accuracy"])
+
+
+def test_tuning_chooses_the_best_depth_and_saves_it(spark, data_root, tmp_path):
+    folder, path = str(data_root / "sf0.01"), str(tmp_path / "tuned")
+    first, again = ([tuple(r) for r in tuning.flower_model_tuning(spark, folder, path).collect()] for _ in range(2))
+    assert first == again and [r[0] for r in first] == [1, 2, 3, 5, 8]
+    chosen = [r for r in first if r[2]]
+    assert len(chosen) == 1 and chosen[0][1] == max(r[1] for r in first)
+    assert all(r[1] < chosen[0][1] for r in first if r[0] < chosen[0][0])
+    assert PipelineModel.load(path).stages[0].getMaxDepth() == chosen[0][0]
