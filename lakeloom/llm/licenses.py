@@ -4,11 +4,19 @@ Texts and templates are normalised to lower-case words, and their likeness is th
 coefficient of their sets of word bigrams. Two sets of sizes m and n reach a coefficient
 of at most 2 min(m, n) / (m + n), so only templates of a similar size can pass the
 threshold. That bound is turned into an equality join: each template is listed under every
-size of text that could match it, and nearly all text is dropped there.
+size of text that could match it.
+
+The threshold also says how many of a template's bigrams a matching text must hold. Some of
+its rarer words therefore have to occur, and text without any such word is dropped before
+it is taken apart.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +74,12 @@ General Public License for more details.""",
 }
 
 
+#: Words too common to tell a licence from other text.
+COMMON_WORDS = frozenset(
+    "a all an and any are as at be by for from in is it no not of on or that the this to under with you".split()
+)
+
+
 def license_templates(spark: SparkSession) -> DataFrame:
     """``license, template``: the notices and the texts above."""
     rows = [
@@ -90,6 +104,24 @@ def word_bigrams(words: Column) -> Column:
     return F.array_distinct(F.array_compact(pairs))
 
 
+def needed_words(template: str, min_dice: float = MIN_DICE) -> set[str]:
+    """Words of which every text within ``min_dice`` of the template holds at least one.
+
+    Such a text holds at least n d / (2 - d) of the template's n bigrams. The words returned
+    occur in more bigrams than may be missing; uncommon and long words are taken first.
+    """
+    words = re.sub(r"[\W_]+", " ", template.lower()).split()
+    pairs = set(zip(words, words[1:]))
+    missing = len(pairs) - math.ceil(len(pairs) * min_dice / (2 - min_dice) - 1e-9)
+    use = Counter(word for pair in pairs for word in set(pair))
+    chosen: set[str] = set()
+    for word in sorted(use, key=lambda w: (w in COMMON_WORDS, -len(w), w)):
+        if sum(not chosen.isdisjoint(pair) for pair in pairs) > missing:
+            break
+        chosen.add(word)
+    return chosen
+
+
 def text_blocks(text: Column) -> Column:
     """The lines, the paragraphs between blank lines, and the whole of a text, each once."""
     return F.array_distinct(
@@ -126,9 +158,15 @@ def scan_licenses(
     most = F.floor(wanted * ((2 - min_dice) / min_dice) + 1e-9).cast("int")
     by_size = own.select("license", "wanted", F.explode(F.sequence(least, most)).alias("pairs"))
 
+    needed = sorted(set().union(*[needed_words(r["template"], min_dice) for r in templates.dropna().collect()]))
+    telling = F.array(*[F.lit(w) for w in needed]).cast("array<string>")
     blocks = (
-        docs.select(F.col(doc_id).alias("doc_id"), F.explode(text_blocks(F.col(text))).alias("block"))
-        .select("doc_id", "block", word_bigrams(normal_words(F.col("block"))).alias("found"))
+        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+        .where(F.arrays_overlap(normal_words(F.col("text")), telling))
+        .select("doc_id", F.explode(text_blocks(F.col("text"))).alias("block"))
+        .select("doc_id", "block", normal_words(F.col("block")).alias("words"))
+        .where(F.arrays_overlap("words", telling))
+        .select("doc_id", "block", word_bigrams(F.col("words")).alias("found"))
         .withColumn("pairs", F.size("found"))
     )
     shared = F.size(F.array_intersect("found", "wanted"))
