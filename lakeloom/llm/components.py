@@ -24,11 +24,8 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     """
     checkpoint_root(links.sparkSession)
     ends = links.select(F.col(first).alias("a"), F.col(second).alias("b")).dropna()
-    both = (
-        ends.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
-        .select("e.a", "e.b")
-        .checkpoint()
-    )
+    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = ends.select(F.explode(F.array(F.struct("a", "b"), turned)).alias("e")).select("e.a", "e.b").checkpoint()
     parents = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
     parents = parents.select("node", F.least("node", "near").alias("root")).checkpoint()
     before = _total(parents)

@@ -144,7 +144,9 @@ def fingerprint_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 F.array_compact(
                     F.array(
                         F.struct(F.col("range").cast("int").alias("range"), F.lit(False).alias("guest")),
-                        F.when(F.col("guest").isNotNull(), F.struct(F.col("guest").alias("range"), F.lit(True).alias("guest"))),
+                        F.when(
+                            F.col("guest").isNotNull(), F.struct(F.col("guest").alias("range"), F.lit(True).alias("guest"))
+                        ),
                     )
                 )
             ).alias("at"),
@@ -176,9 +178,8 @@ def _fingerprint_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 before_id, before, mark = waiting
                 edited = edited_text(before, text)
                 changed = Fingerprint(edited)
-                found.append(
-                    (before_id, len(before), edited, mark.encode(), changed.encode(), mark.similarity(changed), mark.similarity(own))
-                )
+                near = mark.similarity(changed), mark.similarity(own)
+                found.append((before_id, len(before), edited, mark.encode(), changed.encode(), *near))
             waiting = None if guest.as_py() else (doc_id.as_py(), text, own)
         if found:
             kinds = [batch.schema.field(0).type, pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()]

@@ -93,7 +93,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from labels outside the held-out quarter."""
     docs = read_table(spark, data_dir, "documents")
     model = quality.train_on_documents(docs, read_table(spark, data_dir, "labels"))
-    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(docs, model).alias("score"))
+    score = quality.quality_score(docs, model).alias("score")
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_SCORE).cast("int"))
 
 
