@@ -20,6 +20,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.operators.joins import maybe_broadcast
+
 MIN_DICE = 0.8
 
 #: Names that licence notices use, by SPDX identifier.
@@ -172,7 +174,7 @@ def scan_licenses(
     shared = F.size(F.array_intersect("found", "wanted"))
     dice = 2 * shared / (F.col("pairs") + F.size("wanted"))
     return (
-        blocks.join(F.broadcast(by_size), "pairs")
+        blocks.join(maybe_broadcast(by_size), "pairs")
         .select("doc_id", "block", "license", dice.alias("dice"))
         .where(F.col("dice") >= min_dice)
         .groupBy("doc_id", "block")
