@@ -1,4 +1,4 @@
-"""Licence scan: lines, paragraphs and whole texts compared with licence templates.
+"""Licence scan: blocks and passages of text compared with licence templates.
 
 Texts and templates are normalised to lower-case words, and their likeness is the Dice
 coefficient of their sets of word bigrams. Two sets of sizes m and n reach a coefficient
@@ -9,6 +9,10 @@ size of text that could match it.
 The threshold also says how many of a template's bigrams a matching text must hold. Some of
 its rarer words therefore have to occur, and text without any such word is dropped before
 it is taken apart.
+
+A licence may also lie among other text, over several paragraphs or within a line. Texts are
+therefore cut into small pieces too, and runs of consecutive pieces are compared wherever
+enough of a template's bigrams are close together.
 """
 
 from __future__ import annotations
@@ -99,11 +103,15 @@ def normal_words(text: Column) -> Column:
     return F.split(plain, " ")
 
 
-def word_bigrams(words: Column) -> Column:
-    """The set of neighbouring word pairs; empty for a single word."""
+def word_pairs(words: Column) -> Column:
+    """All neighbouring word pairs in order; empty for a single word."""
     following = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.array_compact(pairs))
+    return F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
+
+
+def word_bigrams(words: Column) -> Column:
+    """The set of neighbouring word pairs."""
+    return F.array_distinct(word_pairs(words))
 
 
 def needed_words(template: str, min_dice: float = MIN_DICE) -> set[str]:
@@ -131,6 +139,97 @@ def text_blocks(text: Column) -> Column:
     )
 
 
+def text_pieces(text: Column) -> Column:
+    """A text cut before every word that follows a line end or more than one other sign.
+
+    The pieces joined are the text, and all but the first hold a word.
+    """
+    return F.split(text, r"(?<=[^\p{L}\p{N}]{2}|\n)(?=[\p{L}\p{N}])")
+
+
+def matching_runs(texts: DataFrame, own: DataFrame, telling: Column, longest: int, min_dice: float) -> DataFrame:
+    """``doc_id, block, license, dice``: the runs of pieces that are most like a template.
+
+    Of runs that overlap, the most similar is kept. ``longest`` is the number of words that a
+    run may have at most to match any of the templates ``own``.
+    """
+    # Every run lies within one stretch of twice its greatest length, and starts in its first half.
+    reach = longest + 1
+    pieces = F.col("pieces")
+    stretches = F.transform(
+        F.sequence(F.lit(0), F.size(pieces) - 1, F.lit(reach)),
+        lambda at: F.struct(at.alias("at"), F.slice(pieces, at + 1, 2 * reach).alias("pieces")),
+    )
+    cut = (
+        texts.select("doc_id", F.sha2("text", 256).alias("digest"), text_pieces(F.col("text")).alias("pieces"))
+        .select("doc_id", "digest", F.explode(stretches).alias("stretch"))
+        .select("doc_id", "digest", "stretch.*")
+        .withColumn("words", F.array_remove(normal_words(F.array_join("pieces", "")), ""))
+        .where(F.arrays_overlap("words", telling))
+        .withColumn("found", word_bigrams(F.col("words")))
+    )
+    wanted, pairs, ends = F.col("wanted"), F.col("pairs"), F.col("ends")
+    shared = F.size(F.array_intersect("found", "wanted"))
+    near = (
+        cut.join(maybe_broadcast(own), shared >= F.col("least"))
+        .withColumn("pairs", word_pairs(F.col("words")))
+        # The number of words before each piece, and in all.
+        .withColumn(
+            "ends",
+            F.aggregate(
+                F.transform("pieces", lambda p: F.size(F.array_remove(normal_words(p), ""))),
+                F.array(F.lit(0)),
+                lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)),
+            ),
+        )
+    )
+
+    def within(first: Column, words: Column) -> Column:
+        return F.slice(pairs, first + 1, F.greatest(words - 1, F.lit(0)))
+
+    def may_start(i: Column) -> Column:
+        # A piece that shares nothing with the template only makes a run less like it.
+        first, size = ends[i], ends[i + 1] - ends[i]
+        ahead = F.greatest(size, F.col("most") + 1)
+        return F.arrays_overlap(within(first, size + 1), wanted) & (
+            F.size(F.array_intersect(within(first, ahead), wanted)) >= F.col("least")
+        )
+
+    def runs_from(i: Column) -> Column:
+        stops = F.filter(
+            F.sequence(i + 1, F.least(i + reach, F.size("pieces"))),
+            lambda j: (j == i + 1) | (ends[j] - ends[i] <= F.col("most") + 1),
+        )
+        return F.transform(stops, lambda j: run(i, j, within(ends[i], ends[j] - ends[i])))
+
+    def run(i: Column, j: Column, held: Column) -> Column:
+        both = F.size(F.array_intersect(held, wanted))
+        dice = 2 * both / (F.size(F.array_distinct(held)) + F.size(wanted))
+        return F.struct((-dice).alias("distance"), i.alias("first"), j.alias("last"))
+
+    starts = F.filter(F.sequence(F.lit(0), F.least(F.lit(reach), F.size("pieces")) - 1), may_start)
+    close = F.filter(F.flatten(F.transform(starts, runs_from)), lambda r: r["distance"] <= -min_dice)
+    text = F.array_join(F.slice("pieces", F.col("r.first") + 1, F.col("r.last") - F.col("r.first")), "")
+    matches = near.select("doc_id", "digest", "at", "pieces", "license", F.explode(close).alias("r")).select(
+        "doc_id", "digest",
+        F.struct(
+            "r.distance", (F.col("at") + F.col("r.first")).alias("first"), (F.col("at") + F.col("r.last")).alias("last"),
+            "license", F.regexp_replace(text, r"(\r?\n[^\p{L}\p{N}]*|\s+)$", "").alias("block"),
+        ).alias("match"),
+    )
+    ranked = matches.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_set("match")).alias("matches"))
+    best = F.aggregate(
+        "matches",
+        F.slice("matches", 1, 0),
+        lambda kept, m: F.when(
+            F.exists(kept, lambda k: (k["first"] < m["last"]) & (m["first"] < k["last"])), kept
+        ).otherwise(F.concat(kept, F.array(m))),
+    )
+    return ranked.select("doc_id", F.explode(best).alias("m")).select(
+        "doc_id", "m.block", "m.license", (-F.col("m.distance")).alias("dice")
+    )
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: DataFrame,
@@ -140,9 +239,10 @@ def scan_licenses(
 ) -> DataFrame:
     """``doc_id, license, dice, block``: every block of text that states a licence.
 
-    A block is a line, a paragraph or the whole text; the most similar template decides
-    its licence, ties going to the first identifier by name. The same block found again in
-    rows of the same id counts once. Null and empty texts state nothing, rows with a null
+    A block is a line, a paragraph, the whole text, or any other run of sentences, lines or
+    paragraphs unless it overlaps a run that is more like a template. The most similar
+    template decides its licence, ties going to the first identifier by name. The same block
+    found again in rows of the same id counts once. Null and empty texts state nothing, rows with a null
     id are reported under it, and other columns are ignored. Templates (``license,
     template``) are held by every task and should be few thousand at most; null ones and
     those of a single word are ignored.
@@ -158,14 +258,17 @@ def scan_licenses(
     wanted = F.size("wanted")
     least = F.ceil(wanted * (min_dice / (2 - min_dice)) - 1e-9).cast("int")
     most = F.floor(wanted * ((2 - min_dice) / min_dice) + 1e-9).cast("int")
-    by_size = own.select("license", "wanted", F.explode(F.sequence(least, most)).alias("pairs"))
+    own = own.select("license", "wanted", least.alias("least"), most.alias("most"))
+    by_size = own.select("license", "wanted", F.explode(F.sequence("least", "most")).alias("pairs"))
+    longest = (own.agg(F.max("most")).first()[0] or 0) + 1
 
     needed = sorted(set().union(*[needed_words(r["template"], min_dice) for r in templates.dropna().collect()]))
     telling = F.array(*[F.lit(w) for w in needed]).cast("array<string>")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(
+        F.arrays_overlap(normal_words(F.col("text")), telling)
+    )
     blocks = (
-        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-        .where(F.arrays_overlap(normal_words(F.col("text")), telling))
-        .select("doc_id", F.explode(text_blocks(F.col("text"))).alias("block"))
+        texts.select("doc_id", F.explode(text_blocks(F.col("text"))).alias("block"))
         .select("doc_id", "block", normal_words(F.col("block")).alias("words"))
         .where(F.arrays_overlap("words", telling))
         .select("doc_id", "block", word_bigrams(F.col("words")).alias("found"))
@@ -173,11 +276,22 @@ def scan_licenses(
     )
     shared = F.size(F.array_intersect("found", "wanted"))
     dice = 2 * shared / (F.col("pairs") + F.size("wanted"))
-    return (
+    stated = (
         blocks.join(maybe_broadcast(by_size), "pairs")
-        .select("doc_id", "block", "license", dice.alias("dice"))
+        .select("doc_id", "block", "license", dice.alias("dice"), F.lit(True).alias("whole"))
         .where(F.col("dice") >= min_dice)
-        .groupBy("doc_id", "block")
-        .agg(F.min(F.struct((-F.col("dice")).alias("distance"), "license")).alias("best"))
+    )
+    runs = matching_runs(texts, own, telling, longest, min_dice).withColumn("whole", F.lit(False))
+    # A run with the words of a line, a paragraph or the whole text is that block.
+    blocks_found = F.collect_set(F.when(F.col("whole"), F.col("block")))
+    return (
+        stated.unionByName(runs)
+        .groupBy("doc_id", F.array_join(F.array_remove(normal_words(F.col("block")), ""), " ").alias("words"))
+        .agg(
+            F.min(F.struct((-F.col("dice")).alias("distance"), "license")).alias("best"),
+            blocks_found.alias("blocks"),
+            F.min("block").alias("run"),
+        )
+        .withColumn("block", F.explode(F.when(F.size("blocks") > 0, F.col("blocks")).otherwise(F.array("run"))))
         .select("doc_id", F.col("best.license").alias("license"), (-F.col("best.distance")).alias("dice"), "block")
     )
