@@ -48,6 +48,22 @@ LICENSE_NAMES = {
 #: The usual wordings around a licence's name.
 NOTICES = ("Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}")
 
+#: The conditions, the clause on names and the disclaimer of the BSD licences.
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 #: Licences that are commonly included as a text of their own.
 LICENSE_TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
@@ -77,6 +93,33 @@ the GNU General Public License as published by the Free Software Foundation, eit
 (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
 WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
 General Public License for more details.""",
+    "BSD-2-Clause": f"{_BSD_CONDITIONS}\n\n{_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"{_BSD_CONDITIONS}\n\n{_BSD_NAMES}\n\n{_BSD_DISCLAIMER}",
+}
+
+_FSF = """Free Software Foundation, Inc. <https://fsf.org/> Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed."""
+_CC = """{0} By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+conditions of this {0} ("Public License")."""
+
+#: How the long licences begin; their full texts are recognised by it.
+LICENSE_OPENINGS = {
+    "Apache-2.0": """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE,
+REPRODUCTION, AND DISTRIBUTION""",
+    "GPL-2.0-only": """GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation,
+Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA Everyone is permitted to copy and distribute verbatim
+copies of this license document, but changing it is not allowed.""",
+    "GPL-3.0-only": f"GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 {_FSF}",
+    "LGPL-3.0-only": f"GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 {_FSF}",
+    "AGPL-3.0-only": f"GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 {_FSF}",
+    "MPL-2.0": """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal
+entity that creates, contributes to the creation of, or owns Covered Software.""",
+    "CC-BY-4.0": _CC.format("Creative Commons Attribution 4.0 International Public License"),
+    "CC-BY-SA-4.0": _CC.format("Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    "CC-BY-NC-4.0": _CC.format("Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    "CC0-1.0": """Statement of Purpose The laws of most jurisdictions throughout the world automatically confer exclusive
+Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of an
+original work of authorship and/or a database (each, a "Work").""",
 }
 
 
@@ -87,14 +130,15 @@ COMMON_WORDS = frozenset(
 
 
 def license_templates(spark: SparkSession) -> DataFrame:
-    """``license, template``: the notices and the texts above."""
+    """``license, template``: the notices, the texts and the openings above."""
     rows = [
         (spdx, notice.format(name))
         for spdx, names in LICENSE_NAMES.items()
         for name in names
         for notice in NOTICES
     ]
-    return spark.createDataFrame(rows + list(LICENSE_TEXTS.items()), "license string, template string")
+    rows += [*LICENSE_TEXTS.items(), *LICENSE_OPENINGS.items()]
+    return spark.createDataFrame(rows, "license string, template string")
 
 
 def normal_words(text: Column) -> Column:
