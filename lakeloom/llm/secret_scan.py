@@ -259,8 +259,10 @@ def _calibrate(model: SecretModel, findings: Sequence, rows: np.ndarray, labels:
             highest = float(np.quantile(own, 1 - min_recall, method="lower")) if len(own) else 1.0
             harmless = float(others.max()) if len(others) else 0.0
             # Where nothing harmless scores that high, the middle of the gap is safer for
-            # secrets unlike those seen.
-            model.thresholds[kind] = max(0.5, highest if harmless >= highest else (harmless + highest) / 2)
+            # secrets unlike those seen. No threshold lies above the score that keeps the
+            # wanted recall; 0.5 is the least only where no secret was kept aside.
+            threshold = highest if harmless >= highest else (harmless + highest) / 2
+            model.thresholds[kind] = threshold if len(own) else max(0.5, threshold)
 
 
 # ---------------------------------------------------------------- over tables
