@@ -1,10 +1,11 @@
 """Secret scan: fixed rules, and a character network that judges what the rules leave.
 
 Three rules find credentials by their written form. Every other long run of key-like
-characters that has a digit is a candidate: a convolutional network reads it together
-with the text around it and scores how much it looks like a secret. The network is
-written and trained in numpy on labelled findings, that is candidates the rules decided,
-topped up with generated keys and harmless identifiers. Scores are calibrated on
+characters that has a digit is a candidate: a convolutional network reads it together with the
+text around it and scores how much it looks like a secret. The network is written and
+trained in numpy on candidates that the rules found or that are plainly harmless, topped up
+with generated ones. What is neither stays unlabelled, as it may be a secret unknown to the
+rules. Scores are calibrated on
 findings kept aside, and each kind of candidate has a threshold that still recalls the
 wanted share of the secrets kept aside.
 """
@@ -37,6 +38,8 @@ _KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _DIGIT = re.compile(r"[0-9]")
+_NUMBER = re.compile(r"[0-9+/_=-]+")
+_SLUG = re.compile(r"(?:[A-Za-z]?[a-z]{0,14}[0-9]{0,4}[+/_=-]+)+[A-Za-z]?[a-z]{0,14}[0-9]{0,4}")
 
 BEFORE, VALUE, AFTER = 20, 40, 8
 _WIDTH = BEFORE + VALUE + AFTER
@@ -155,7 +158,7 @@ class SecretModel:
         text = text or ""
         runs = key_runs(text)
         found = rule_spans(text, runs)
-        free = [c for c in candidates(text, runs) if not _overlaps(c, found)] if runs else []
+        free = [c for c in candidates(text, runs) if not _overlaps(c, found)]
         for (start, end), score in zip(free, self.scores(text, free)):
             if score >= self.thresholds.get(character_kind(text[start:end]), self.thresholds["all"]):
                 found.append((start, end, LEARNED))
@@ -167,31 +170,59 @@ def _overlaps(candidate: tuple[int, int], found: Sequence[Span]) -> bool:
     return any(start < candidate[1] and candidate[0] < end for start, end, _ in found)
 
 
+def plainly_harmless(value: str) -> bool:
+    """True for plain numbers, and for slugs and paths of words and short numbers."""
+    return bool(_NUMBER.fullmatch(value) or _SLUG.fullmatch(value))
+
+
 def labelled_findings(text: str | None) -> Iterator[tuple[str, int, int, int]]:
-    """``(surrounding text, start, end, label)`` of every candidate; 1 if a rule found it."""
+    """``(surrounding text, start, end, label)`` of the candidates whose label is known.
+
+    It is 1 if a rule found the candidate, and 0 if it is plainly harmless. Each is given a second time without the text before it, so that the
+    value itself is learned and not only the words that the rules go by.
+    """
     text = text or ""
     runs = key_runs(text)
-    found = rule_spans(text, runs) if runs else []
+    found = rule_spans(text, runs)
     for start, end in candidates(text, runs):
-        low = max(0, start - BEFORE)
-        yield text[low : end + AFTER], start - low, end - low, int(_overlaps((start, end), found))
+        secret = _overlaps((start, end), found)
+        if secret or plainly_harmless(text[start:end]):
+            low = max(0, start - BEFORE)
+            yield text[low : end + AFTER], start - low, end - low, int(secret)
+            value = text[start:end].rstrip("=").rpartition("=")[2] if secret else text[start:end]
+            yield value + text[end : end + AFTER], 0, len(value), int(secret)
 
 
 def generated_findings(count: int, random: np.random.Generator) -> list[tuple[str, int, int, int]]:
-    """Made-up keys (label 1) and harmless identifiers (label 0), half of each."""
+    """Made-up keys and passwords (label 1) and harmless identifiers and words (label 0), half of each."""
     letters, digits = list(string.ascii_letters + string.digits), list(string.digits)
-    words = ["release", "notes", "chapter", "page", "item", "order", "report", "image", "draft", "page"]
+    words = ["release", "notes", "chapter", "page", "item", "order", "report", "image", "draft", "garden", "summer", "window"]
+    plain = ["required", "policy", "holders", "economy", "invalid", "missing", "meeting", "changed", "between", "protected",
+             "incorrect", "optional", "features", "economics", "findings", "should", "forgotten", "expired", "stored"]
+    names = ["password", "pwd", "passphrase", "secret", "token", "key", "credential", "Password", "passcode"]
     found = []
     for i in range(count):
-        size = int(random.integers(20, 45))
-        if i % 2:
-            before = str(random.choice(["Bearer ", "private key: ", "client key is ", "credential=", "use key "]))
-            value = "".join(random.choice(letters, size)) + str(random.integers(10))
-        else:
+        name, secret = str(random.choice(names)), i % 2
+        if i % 4 == 1:
+            before = str(random.choice(["Bearer ", "private key: ", "client key is ", "credential=", "use key ", "see ", "the "]))
+            value = "".join(random.choice(letters, int(random.integers(20, 45)))) + str(random.integers(10))
+        elif i % 4 == 3:
+            before = name + str(random.choice(["=", ": ", " is ", " = ", " was ", " "]))
+            word = str(random.choice(words))
+            value = [
+                word.title() + str(random.integers(10, 3000)) + str(random.choice(["", "x", "!"])),
+                word + str(random.integers(10, 1000)),
+                "".join(random.choice(list(string.ascii_letters), int(random.integers(8, 24)))),
+                word.title() + str(random.choice(words)).title(),
+            ][int(random.integers(4))]
+        elif i % 4 == 0:
             before = str(random.choice(["see ", "number ", "the ", "file ", "on "]))
             slug = "-".join([*random.choice(words, 3), str(random.integers(1, 10_000))])
-            value = "".join(random.choice(digits, int(random.integers(16, 20)))) if i % 4 else slug
-        found.append((f"{before}{value} and", len(before), len(before) + len(value), i % 2))
+            value = "".join(random.choice(digits, int(random.integers(16, 20)))) if i % 8 else slug
+        else:
+            before = name + str(random.choice([" is ", " was ", " ", " "]))
+            value = str(random.choice(plain))
+        found.append((f"{before}{value} and", len(before), len(before) + len(value), secret))
     return found
 
 
@@ -274,7 +305,7 @@ def train_on_documents(
     """Fit the network to the findings of at most ``documents`` texts of ``docs``.
 
     Texts of at most 50,000 bytes are drawn and at most ``findings`` of their findings are
-    used, so the sample has a fixed bound. A quarter as many generated findings are added;
+    used, so the sample has a fixed bound. At least half as many generated findings are added;
     they alone make the model of a table without any.
     """
 
@@ -283,7 +314,7 @@ def train_on_documents(
         return pd.Series([list(labelled_findings(t)) for t in texts], dtype=object)
 
     short = docs.select(F.col(text).alias("text")).where(F.octet_length("text") <= TRAINING_TEXT_BYTES)
-    drawn = sample_rows(short.where(F.length("text") >= 16), F.col("text"), documents)
+    drawn = sample_rows(short.where(F.length("text") >= _ASSIGN_LENGTH), F.col("text"), documents)
     found = (
         drawn.select(F.explode(label("text")).alias("f"))
         .select("f.*")
@@ -292,7 +323,7 @@ def train_on_documents(
         .limit(findings)
         .collect()
     )
-    made = generated_findings(max(400, len(found) // 4), np.random.default_rng(11))
+    made = generated_findings(max(2000, len(found) // 2), np.random.default_rng(11))
     return train([*map(tuple, found), *made])
 
 
