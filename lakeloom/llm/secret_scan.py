@@ -1,7 +1,8 @@
 """Secret scan: fixed rules, and a character network that judges what the rules leave.
 
 Three rules find credentials by their written form. Every other long run of key-like
-characters that has a digit is a candidate: a convolutional network reads it together with the
+characters that has a digit is a candidate, and so is any value of six or more characters
+that follows a word for a credential: a convolutional network reads it together with the
 text around it and scores how much it looks like a secret. The network is written and
 trained in numpy on candidates that the rules found or that are plainly harmless, topped up
 with generated ones. What is neither stays unlabelled, as it may be a secret unknown to the
@@ -38,6 +39,11 @@ _KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _DIGIT = re.compile(r"[0-9]")
+_CREDENTIAL_HINTS = ("passw", "passphrase", "passcode", "pwd", "secret", "token", "key", "credential", "bearer")
+_CREDENTIAL = re.compile(
+    r"""(?ai:passwords?|passwd|passphrase|passcode|pwd|secret|token|key|credentials?|bearer)["']?"""
+    r"""(?:\s{0,4}[:=]{1,2}>?\s{0,4}|\s(?ai:is|was)[\s:]{1,3}|\s)["'`]?([A-Za-z0-9!#$%&*+./=?@^_~-]{6,})"""
+)
 _NUMBER = re.compile(r"[0-9+/_=-]+")
 _SLUG = re.compile(r"(?:[A-Za-z]?[a-z]{0,14}[0-9]{0,4}[+/_=-]+)+[A-Za-z]?[a-z]{0,14}[0-9]{0,4}")
 
@@ -74,15 +80,33 @@ def key_runs(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _KEY_RUN.finditer(text)]
 
 
+def named_values(text: str) -> list[tuple[int, int]]:
+    """Values of six or more characters right after a word for a credential."""
+    lowered = text.lower()
+    if not any(hint in lowered for hint in _CREDENTIAL_HINTS):
+        return []
+    found = [(m.start(1), m.start(1) + len(m[1].rstrip(".?="))) for m in _CREDENTIAL.finditer(text)]
+    return [(start, end) for start, end in found if end - start >= 6]
+
+
 def candidates(text: str, runs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The runs that have a digit, without the signs that only lead or trail."""
-    found = []
+    """The runs that have a digit, without the signs that only lead or trail, and named values.
+
+    Where a run and a named value overlap, they are one candidate.
+    """
+    found = named_values(text)
     for start, end in runs:
         value = text[start:end]
         if _DIGIT.search(value):
             start += len(value) - len(value.lstrip("+/_=-"))
             found.append((start, start + len(value.strip("+/_=-"))))
-    return found
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if joined and start < joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
+        else:
+            joined.append((start, end))
+    return joined
 
 
 # ---------------------------------------------------------------- the network
@@ -178,15 +202,16 @@ def plainly_harmless(value: str) -> bool:
 def labelled_findings(text: str | None) -> Iterator[tuple[str, int, int, int]]:
     """``(surrounding text, start, end, label)`` of the candidates whose label is known.
 
-    It is 1 if a rule found the candidate, and 0 if it is plainly harmless. Each is given a second time without the text before it, so that the
+    It is 1 if a rule found the candidate, and 0 if it is plainly harmless and no word for a
+    credential names it. Each is given a second time without the text before it, so that the
     value itself is learned and not only the words that the rules go by.
     """
     text = text or ""
     runs = key_runs(text)
-    found = rule_spans(text, runs)
+    found, named = rule_spans(text, runs), named_values(text)
     for start, end in candidates(text, runs):
         secret = _overlaps((start, end), found)
-        if secret or plainly_harmless(text[start:end]):
+        if secret or (plainly_harmless(text[start:end]) and not any(s < end and start < e for s, e in named)):
             low = max(0, start - BEFORE)
             yield text[low : end + AFTER], start - low, end - low, int(secret)
             value = text[start:end].rstrip("=").rpartition("=")[2] if secret else text[start:end]
