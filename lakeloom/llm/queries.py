@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import (
+    contamination,
     fingerprints,
     language,
     licenses,
@@ -114,3 +115,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         language.identify_language(docs, language.train_on_documents(docs)).alias("found"),
     )
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark, and of how many items."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = contamination.find_contamination(docs, items)
+    names = F.array_join(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
