@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import (
+    collocations,
     contamination,
+    filter_audit,
     fingerprints,
     language,
     licenses,
@@ -23,7 +25,7 @@ from lakeloom.llm import (
     urls,
 )
 from lakeloom.llm.text import held_out
-from lakeloom.sources.files import read_table
+from lakeloom.sources.files import read_table, table_path
 
 #: Rules for hosts and paths that pages are judged by.
 URL_RULES = (
@@ -126,3 +128,14 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every language, at every place of every order."""
+    labels = read_table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(spark, table_path(data_dir, "documents"), labels)
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
