@@ -14,6 +14,7 @@ time. There are 32 such sets, and all orders of the filters are worked out from
 from __future__ import annotations
 
 import hashlib
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -64,98 +65,81 @@ def failed_filters(text: str | None) -> int:
     return sum(failed << i for i, failed in enumerate(checks))
 
 
-class Copies:
-    """The documents of one text: the smallest id, and how many of each kind have it or another.
+#: The smallest id of a text, nulls last, and how many documents of each kind have it.
+FirstCopies = tuple[tuple[bool, int], dict[Kind, int]]
 
-    A null id comes after all others. Documents that share the smallest id are all first copies.
-    """
-
-    def __init__(self, first: int | None, holders: Counter[Kind], changes: Counter[Kind] | None = None):
-        self.first, self.holders = first, holders
-        self.changes = Counter(holders) if changes is None else changes
 
-    def _place(self) -> tuple[bool, int]:
-        return self.first is None, self.first or 0
+def add_copies(
+    known: FirstCopies | None, place: tuple[bool, int], kind: Kind, count: int, changes: Counter[Kind]
+) -> FirstCopies:
+    """Take in further documents of a text, which were counted as first copies.
 
-    def add(self, other: Copies) -> None:
-        """Take in further documents of the text and note what changes in the counts."""
-        for kind, count in other.changes.items():
-            self.changes[kind] += count
-        if self._place() == other._place():
-            self.holders += other.holders
-            return
-        later = self.holders if other._place() < self._place() else other.holders
-        for (part, mask, good, toxic), count in later.items():
-            self.changes[part, mask, good, toxic] -= count
-            self.changes[part, mask | REPEATED, good, toxic] += count
-        if later is self.holders:
-            self.first, self.holders = other.first, other.holders
+    Those that aren't, or that were until a smaller id came, are counted as repeats instead in
+    ``changes``. Documents that share the smallest id are all first copies.
+    """
+    if known is None:
+        return place, {kind: count}
+    if place == known[0]:
+        return place, known[1] | {kind: known[1].get(kind, 0) + count}
+    later = known[1] if place < known[0] else {kind: count}
+    for (part, mask, good, toxic), n in later.items():
+        changes[part, mask, good, toxic] -= n
+        changes[part, mask | REPEATED, good, toxic] += n
+    return (place, {kind: count}) if place < known[0] else known
 
 
 _KIND = "part STRING, mask INT, good BOOLEAN, toxic BOOLEAN, n BIGINT"
-_CHANGE = pa.struct([("part", pa.string()), ("mask", pa.int32()), ("good", pa.bool_()), ("toxic", pa.bool_()), ("n", pa.int64())])
-
+_ROW = ["digest", "unnamed", "first", "part", "mask", "good", "toxic", "n"]
+_TYPES = [pa.binary(), pa.bool_(), pa.int64(), pa.string(), pa.int32(), pa.bool_(), pa.bool_(), pa.int64()]
 
-def _listed(counts: Counter[Kind]) -> list[dict]:
-    names = ("part", "mask", "good", "toxic", "n")
-    return [dict(zip(names, (*kind, n))) for kind, n in sorted(counts.items()) if n]
 
+def _judge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text and kind with its smallest id in this task, and the task's counts.
 
-def _counter(rows) -> Counter[Kind]:
-    return Counter({(r["part"], r["mask"], r["good"], r["toxic"]): r["n"] for r in rows})
-
+    Very many copies of a text so reach its state as few rows. Counts need no state; they have
+    a key of a single byte in place of a text's digest.
+    """
+    texts: dict[bytes, FirstCopies] = {}
+    changes: Counter[Kind] = Counter()
 
-def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge documents and merge those of equal text within a task, so that very many copies
-    reach their state as few rows."""
-    found: dict[bytes, Copies] = {}
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), _TYPES)], _ROW)
 
-    def merged() -> pa.RecordBatch:
-        columns = [
-            pa.array(list(found), pa.binary()), pa.array([c.first for c in found.values()], pa.int64()),
-            pa.array([_listed(c.holders) for c in found.values()], pa.list_(_CHANGE)),
-            pa.array([_listed(c.changes) for c in found.values()], pa.list_(_CHANGE)),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["digest", "first", "holders", "changes"])
+    def held() -> list[tuple]:
+        return [(digest, *place, *kind, n) for digest, (place, kinds) in texts.items() for kind, n in kinds.items()]
 
     for batch in batches:
         names = ("doc_id", "part", "good", "toxic")
-        for text, *row in zip(batch.column("text"), *[batch.column(n).to_pylist() for n in names]):
+        for text, doc_id, part, good, toxic in zip(batch.column("text"), *[batch.column(n).to_pylist() for n in names]):
             text = text.as_py() or ""
-            doc_id, part, good, toxic = row
-            own = Copies(doc_id, Counter({(part, failed_filters(text), good, toxic): 1}))
+            kind = (part, failed_filters(text), good, toxic)
+            changes[kind] += 1
             digest = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-            if digest in found:
-                found[digest].add(own)
-            else:
-                found[digest] = own
-            if len(found) >= _MERGED_TEXTS:
-                yield merged()
-                found.clear()
-    if found:
-        yield merged()
+            texts[digest] = add_copies(texts.get(digest), (doc_id is None, doc_id or 0), kind, 1, changes)
+            if len(texts) >= _MERGED_TEXTS:
+                yield rows(held())
+                texts.clear()
+    if texts:
+        yield rows(held())
+    if changes:
+        yield rows([(hashlib.blake2b(repr(kind).encode(), digest_size=1).digest(), False, 0, *kind, n) for kind, n in changes.items()])
 
 
 def _update_text(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Take a batch's documents of one text into its state and give the changes in the counts."""
-    known = None
-    if state.exists:
-        unnamed, first, *columns = state.get
-        known = Copies(None if unnamed else first, Counter(dict(zip(zip(*columns[:4]), columns[4]))), Counter())
+    if len(key[0]) == 1:
+        for batch in batches:
+            yield batch[_ROW[3:]]
+        return
+    before = known = pickle.loads(state.get[0]) if state.exists else None
+    changes: Counter[Kind] = Counter()
     for batch in batches:
-        for row in batch.itertuples():
-            first = None if pd.isna(row.first) else int(row.first)
-            own = Copies(first, _counter(row.holders), _counter(row.changes))
-            if known is None:
-                known = own
-            else:
-                known.add(own)
-    kinds = list(known.holders)
-    columns = [[kind[i] for kind in kinds] for i in range(4)]
-    state.update((known.first is None, known.first or 0, *columns, [known.holders[k] for k in kinds]))
-    changes = _listed(known.changes)
+        for unnamed, first, *kind, count in zip(*[batch[name].tolist() for name in _ROW[1:]]):
+            known = add_copies(known, (unnamed, first), tuple(kind), count, changes)
+    if known != before:
+        state.update((pickle.dumps(known),))
     if changes:
-        yield pd.DataFrame(changes)
+        yield pd.DataFrame([(*kind, n) for kind, n in changes.items()], columns=_ROW[3:])
 
 
 def stream_filter_counts(docs: DataFrame, labels: DataFrame, table: str, checkpoint: str):
@@ -171,13 +155,10 @@ def stream_filter_counts(docs: DataFrame, labels: DataFrame, table: str, checkpo
     labelled = docs.join(maybe_broadcast(flags), "doc_id", "left").select(
         "doc_id", "text", "part", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic")
     )
-    state = "unnamed BOOLEAN, first BIGINT, parts ARRAY<STRING>, masks ARRAY<INT>, good ARRAY<BOOLEAN>, toxic ARRAY<BOOLEAN>, counts ARRAY<BIGINT>"
     changes = (
-        labelled.mapInArrow(
-            _merge_copies, f"digest BINARY, first BIGINT, holders ARRAY<STRUCT<{_KIND}>>, changes ARRAY<STRUCT<{_KIND}>>"
-        )
+        labelled.mapInArrow(_judge_texts, f"digest BINARY, unnamed BOOLEAN, first BIGINT, {_KIND}")
         .groupBy("digest")
-        .applyInPandasWithState(_update_text, _KIND, state, "append", "NoTimeout")
+        .applyInPandasWithState(_update_text, _KIND, "first_copies BINARY", "append", "NoTimeout")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
