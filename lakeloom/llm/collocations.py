@@ -34,15 +34,15 @@ MIN_COUNT = 30
 BEST = 2000
 
 #: Words of text that one automaton is built from, and that one range holds, about.
-SHARD_WORDS = 2_000_000
-RANGE_WORDS = 8_000_000
+SHARD_WORDS = 1_000_000
+RANGE_WORDS = 4_000_000
 MAX_RANGES = 20_000
 
 #: Texts from which the ends of the ranges are drawn, at most, and the longest such text.
 SAMPLE_TEXTS = 4_000
 SAMPLE_BYTES = 20_000
 
-_CHUNK = 4 << 20
+_CHUNK = 2 << 20
 _END = b"."
 # One table lower-cases A-Z, ends pieces and turns tabs into spaces.
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\n\x0b\x0c\r\t", bytes(range(97, 123)) + _END * 10 + b" ")
@@ -83,13 +83,13 @@ def word_numbers(texts: Iterable[str | None], numbers: _Numbers) -> Iterator[np.
         if size > _CHUNK or text is None:
             for part in _chunks(_END.join(joined) + _END):
                 words = part.replace(_END, b" . ").split()
-                yield np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+                yield np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
             joined, size = [], 0
 
 
 def _sorted_runs(rows: np.ndarray, counts: np.ndarray | None, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows in order with the sum of their counts (1 each by default)."""
-    high, low = rows[:, 0] * (words + 1) + rows[:, 1], rows[:, 2] * (words + 1) + rows[:, 3]
+    high, low = (rows[:, i].astype(np.int64) * (words + 1) + rows[:, i + 1] for i in (0, 2))
     order = np.lexsort((low, high))
     high, low = high[order], low[order]
     first = np.flatnonzero(np.concatenate(([True], (high[1:] != high[:-1]) | (low[1:] != low[:-1]))))
@@ -127,8 +127,7 @@ class CountAutomaton:
         plain = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
         words, arrays = pickle.loads(plain)
         found = cls.__new__(cls)
-        arrays = [a.astype(np.int64) for a in arrays]
-        found.words, found.counts = words.split(b" "), arrays.pop()
+        found.words, found.counts = words.split(b" "), arrays.pop().astype(np.int64)
         found.labels, found.sizes = arrays[:LONGEST], arrays[LONGEST:]
         return found
 
@@ -136,7 +135,7 @@ class CountAutomaton:
         """For each level, the first run of every state's range."""
         found = [np.arange(len(self.counts))]
         for sizes in reversed(self.sizes):
-            found.insert(0, found[0][np.concatenate(([0], np.cumsum(sizes)[:-1]))])
+            found.insert(0, found[0][np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)[:-1]))])
         return found
 
     def rows(self) -> np.ndarray:
@@ -150,7 +149,7 @@ class CountAutomaton:
         """All runs of the parts, the weights of equal ones added up."""
         words = sorted(set().union(*[p.words for p in parts]))
         place = {word: i for i, word in enumerate(words, 1)}
-        rows = [np.array([0, *map(place.__getitem__, p.words)])[p.rows()] for p in parts]
+        rows = [np.array([0, *map(place.__getitem__, p.words)], np.int32)[p.rows()] for p in parts]
         return cls(words, *_sorted_runs(np.concatenate(rows), np.concatenate([p.counts for p in parts]), len(words)))
 
     def phrases(self, min_count: int) -> Iterator[tuple[int, bytes, int]]:
@@ -176,9 +175,9 @@ def shard_automaton(words: _Numbers, numbers: Sequence[np.ndarray]) -> CountAuto
     used = sorted(w for w, n in words.items() if n and known[n])
     if not used:
         return None
-    place = np.zeros(len(words), np.int64)
+    place = np.zeros(len(words), np.int32)
     place[[words[w] for w in used]] = np.arange(1, len(used) + 1)
-    text = np.concatenate((place[text], np.zeros(LONGEST - 1, np.int64)))
+    text = np.concatenate((place[text], np.zeros(LONGEST - 1, np.int32)))
     rows = np.stack([text[i : len(text) - LONGEST + 1 + i] for i in range(LONGEST)], axis=1)
     rows = rows[rows[:, 0] > 0]
     for i in range(1, LONGEST - 1):
@@ -202,7 +201,7 @@ def cut(automaton: CountAutomaton, ends: Sequence[tuple[bytes, ...]]) -> Iterato
     for number, (low, high) in enumerate(zip(at, [*at[1:], len(rows)])):
         if low < high:
             part = rows[low:high]
-            used = np.zeros(len(automaton.words) + 1, np.int64)
+            used = np.zeros(len(automaton.words) + 1, np.int32)
             used[part] = 1
             used[0] = 0
             words = [automaton.words[i - 1] for i in np.flatnonzero(used)]
@@ -340,12 +339,16 @@ def mine_collocations(
     )
     alone = F.col("longer").isNull() | (F.col("longer").cast("decimal(20, 0)") * 100 < F.col("a").cast("decimal(20, 0)") * 80)
     totals = counts.where("words = 0").select("lang", F.col("count").alias("n"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = (F.desc("score"), F.desc("a"), "phrase")
+    # Most phrases can be of one language: each share of them is cut to its best before all meet.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(docs.sparkSession)))
     return (
         scored.join(inside, ["lang", "phrase"], "left")
         .where(alone)
         .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-        .withColumn("rank", F.row_number().over(order).cast("long"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order)))
+        .where(F.col("rank") <= best)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
         .where(F.col("rank") <= best)
         .join(maybe_broadcast(totals), "lang")
         .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
