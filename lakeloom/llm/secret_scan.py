@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import string
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -44,6 +45,10 @@ _CREDENTIAL = re.compile(
     r"""(?ai:passwords?|passwd|passphrase|passcode|pwd|secret|token|key|credentials?|bearer)["']?"""
     r"""(?:\s{0,4}[:=]{1,2}>?\s{0,4}|\s(?ai:is|was)[\s:]{1,3}|\s)["'`]?([A-Za-z0-9!#$%&*+./=?@^_~-]{6,})"""
 )
+_QUOTED = re.compile(
+    r"""(?ai:passwords?|passwd|passphrase|passcode|pwd|secret|token|key|credentials?)["']?"""
+    r"""\s{0,4}[:=]{1,2}>?\s{0,4}(["'`])((?:(?!\1)[^\r\n]){6,})\1"""
+)
 _NUMBER = re.compile(r"[0-9+/_=-]+")
 _SLUG = re.compile(r"(?:[A-Za-z]?[a-z]{0,14}[0-9]{0,4}[+/_=-]+)+[A-Za-z]?[a-z]{0,14}[0-9]{0,4}")
 
@@ -81,12 +86,13 @@ def key_runs(text: str) -> list[tuple[int, int]]:
 
 
 def named_values(text: str) -> list[tuple[int, int]]:
-    """Values of six or more characters right after a word for a credential."""
+    """Values of six or more characters right after a word for a credential; within quotes
+    they can hold spaces."""
     lowered = text.lower()
     if not any(hint in lowered for hint in _CREDENTIAL_HINTS):
         return []
     found = [(m.start(1), m.start(1) + len(m[1].rstrip(".?="))) for m in _CREDENTIAL.finditer(text)]
-    return [(start, end) for start, end in found if end - start >= 6]
+    return [(start, end) for start, end in found if end - start >= 6] + [m.span(2) for m in _QUOTED.finditer(text)]
 
 
 def candidates(text: str, runs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -182,7 +188,10 @@ class SecretModel:
         text = text or ""
         runs = key_runs(text)
         found = rule_spans(text, runs)
-        free = [c for c in candidates(text, runs) if not _overlaps(c, found)]
+        possible = candidates(text, runs)
+        free = [c for c in possible if not _overlaps(c, found)]
+        partly = [c for c in possible if _overlaps(c, found)]
+        found += [(*rest, LEARNED) for c in partly for rest in uncovered_parts(text, c, found)]
         for (start, end), score in zip(free, self.scores(text, free)):
             if score >= self.thresholds.get(character_kind(text[start:end]), self.thresholds["all"]):
                 found.append((start, end, LEARNED))
@@ -194,6 +203,25 @@ def _overlaps(candidate: tuple[int, int], found: Sequence[Span]) -> bool:
     return any(start < candidate[1] and candidate[0] < end for start, end, _ in found)
 
 
+def uncovered_parts(text: str, candidate: tuple[int, int], found: Sequence[Span]) -> list[tuple[int, int]]:
+    """The parts of a candidate that belong to a secret of which the rules found only some.
+
+    What follows an assigned value without a break is part of it. So is what touches a key with
+    a letter or digit, or isn't plainly harmless; a path or name around a key is left alone.
+    """
+    rest, at = [], candidate[0]
+    near = sorted(s for s in found if s[0] < candidate[1] and candidate[0] < s[1])
+    for i, (start, end, kind) in enumerate([*near, (candidate[1], candidate[1], "")]):
+        if start > at:
+            part = text[at:start]
+            after_value = i > 0 and near[i - 1][2] == "assign"
+            touches = (i > 0 and part[0].isalnum()) or (kind in ("access", "hex") and part[-1].isalnum())
+            if after_value or touches or (kind != "assign" and not plainly_harmless(part)):
+                rest.append((at, start))
+        at = max(at, end)
+    return rest
+
+
 def plainly_harmless(value: str) -> bool:
     """True for plain numbers, and for slugs and paths of words and short numbers."""
     return bool(_NUMBER.fullmatch(value) or _SLUG.fullmatch(value))
@@ -233,7 +261,9 @@ def generated_findings(count: int, random: np.random.Generator) -> list[tuple[st
             value = "".join(random.choice(letters, int(random.integers(20, 45)))) + str(random.integers(10))
         elif i % 4 == 3:
             before = name + str(random.choice(["=", ": ", " is ", " = ", " was ", " "]))
-            word = str(random.choice(words))
+            # Half of them are built on invented words, so that not only known ones are learned.
+            syllables = "".join(random.choice(list("bdfghklmnprstv")) + random.choice(list("aeiou")) for _ in range(3))
+            word = str(random.choice([random.choice(words), syllables + str(random.choice(["", "n", "r", "t"]))]))
             value = [
                 word.title() + str(random.integers(10, 3000)) + str(random.choice(["", "x", "!"])),
                 word + str(random.integers(10, 1000)),
@@ -247,7 +277,9 @@ def generated_findings(count: int, random: np.random.Generator) -> list[tuple[st
         else:
             before = name + str(random.choice([" is ", " was ", " ", " "]))
             value = str(random.choice(plain))
-        found.append((f"{before}{value} and", len(before), len(before) + len(value), secret))
+        before = str(random.choice(["", "", "the ", "with ", "my "])) + before
+        after = str(random.choice([" and", ".", ",", "\n", ""]))
+        found.append((before + value + after, len(before), len(before) + len(value), secret))
     return found
 
 
@@ -263,12 +295,14 @@ def train(
 ) -> SecretModel:
     """Fit the network to ``(text, start, end, label)`` findings of both labels.
 
-    One finding in five is kept aside to calibrate the scores and to set the thresholds.
+    One value in five is kept aside to calibrate the scores and to set the thresholds.
     """
     random = np.random.default_rng(seed)
     rows = np.stack([finding_windows(*f[:3])[0] for f in findings])
     labels = np.array([f[3] for f in findings], np.float64)
-    aside = random.random(len(rows)) < 0.2
+    # A value is kept aside with all its findings, so that none of them was learned.
+    values = [f[0][f[1] : f[2]].rstrip("=").rpartition("=")[2] for f in findings]
+    aside = np.array([zlib.crc32(v.encode("utf-8", "surrogatepass")) % 5 == 0 for v in values])
     weights = [
         random.normal(0, 0.1, (taps, 194, filters)), np.zeros(filters), random.normal(0, 0.3, filters), np.zeros(1)
     ]
@@ -355,7 +389,9 @@ def train_on_documents(
 def secret_spans(docs: DataFrame, model: SecretModel, text: str = "text") -> Column:
     """``array<struct<kind, start, end>>`` of every whole text of ``docs``, by start.
 
-    Positions count code points and ends are exclusive. Null and empty texts have none.
+    Positions count code points and ends are exclusive. Null and empty texts have none, and
+    very long ones are read whole. Each row is judged by its own text, so repeated rows get the
+    same spans; an empty table gives none, and other columns are ignored.
     """
     shared = SharedModel(docs.sparkSession, model)
 
@@ -377,7 +413,9 @@ def redact(text: str, spans: Sequence[tuple[int, int]], mark: str = "[secret]")
 
 
 def redacted_text(docs: DataFrame, model: SecretModel, text: str = "text") -> Column:
-    """Every text of ``docs`` without its secrets; null stays null."""
+    """Every text of ``docs`` without its secrets, whatever its length; null stays null.
+
+    Repeated rows get the same text, and other columns are ignored."""
     shared = SharedModel(docs.sparkSession, model)
 
     @F.pandas_udf("string")
