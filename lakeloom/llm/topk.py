@@ -1,13 +1,13 @@
 """Exact top-k search by inner product over sorted lists, without random access.
 
-Vectors are cut into blocks. In a block every dimension has a list of the vectors sorted
-by that component. For a query the lists are read from the end that contributes most, all
-to the same depth. What has been read of a vector is a lower bound of its score when the
-smallest contributions are assumed for the unread lists, and an upper bound when the last
-values read are. Reading stops once no vector can still beat the k-th best lower bound,
-and the vectors that remain have their final scores resolved.
-
-The best scores found in one block are the bar for the next, so later blocks stop early.
+In a block of vectors every dimension has a list of the vectors, sorted by that component. For
+a query, the ends of its weightiest lists first give good vectors, whose scores set the bar.
+Then list after list is read, the weightiest first. What has been read of a vector is the middle
+of its possible scores: by the Cauchy-Schwarz inequality the unread components can add or take
+away no more than their length times that of the query's. Reading stops once nearly all vectors
+stay below the bar, and the scores of those that remain are resolved exactly.
+
+The best scores found in one block are the bar for the next.
 """
 
 from __future__ import annotations
@@ -20,59 +20,78 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.llm.text import shuffle_partitions
+
 DEFAULT_K = 5
 DEFAULT_SCALE = 256
 
 #: Queries and candidates that meet in one task at most, on average.
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 16_384
 CANDIDATE_BLOCK = 16_384
 
-#: Vectors whose lists are sorted together within a task, and steps in which they are read.
+#: Vectors whose lists are sorted together within a task, and lists read between two looks at the bounds.
 _LISTS = 4096
-_STEPS = 8
+_STEP = 4
+
+_EXACT = 2.0**53
+_LONG = 2**63
+# Products of larger components aren't finite.
+_LARGEST = 1e150
 
 
 class SortedLists:
-    """A block of integer vectors with two lists per dimension: from the largest component
-    down, for positive weights, and from the smallest up, for the others.
+    """A block of integer-valued vectors with one sorted list per dimension.
 
-    ``gains`` holds what each entry adds beyond the list's last entry, so it falls to 0.
+    ``entries_read`` and ``entries`` count the list entries read for all queries so far and
+    those there were. Bounds are worked out on vectors scaled to at most 1 per component, so
+    that components of any size can be squared.
     """
 
     def __init__(self, vectors: np.ndarray):
-        rising = np.argsort(vectors, axis=0, kind="stable").T
-        values = np.take_along_axis(vectors.T, rising, axis=1).astype(np.float64)
-        self.vectors = vectors.astype(np.float64)
-        self.order = np.stack([rising[:, ::-1], rising])
-        self.gains = np.stack([values[:, ::-1] - values[:, :1], values[:, -1:] - values])
-        self.ends = np.stack([values[:, 0], values[:, -1]])
-
-    def contenders(self, query: np.ndarray, k: int, bar: float) -> np.ndarray:
+        self.vectors = vectors
+        self.scale = max(1.0, float(np.abs(vectors).max(initial=0)))
+        self.lists = np.ascontiguousarray((vectors / self.scale).T)
+        self.squares = self.lists**2
+        self.lengths = self.squares.sum(axis=0)
+        self.rising = np.argsort(self.lists, axis=1)
+        self.entries_read = self.entries = 0
+
+    def contenders(self, query: np.ndarray, k: int, bar: int | None = None) -> np.ndarray:
         """Rows that can be among the query's k best with a score of at least ``bar``."""
-        size, lists, weights = len(self.vectors), np.arange(len(query)), np.abs(query).astype(np.float64)
-        side = (query <= 0).astype(np.intp)
-        # Every vector scores at least this: the last entry of all lists.
-        lower = np.full(size, float(query @ self.ends[side, lists]))
-        least, lists_read = lower[0], np.zeros(size, np.intp)
-        depth, step = 0, max(k, -(-size // _STEPS))
-        while depth < size:
-            part = slice(depth, min(size, depth + step))
-            gained = self.gains[side, lists, part] * weights[:, None]
-            met = self.order[side, lists, part].ravel()
-            lower += np.bincount(met, gained.ravel(), size)
-            lists_read += np.bincount(met, minlength=size)
-            depth = part.stop
-            if size > k:
-                bar = max(bar, float(np.partition(lower, size - k)[size - k]))
-            # An unread list can still add as much as the entry read last. A vector with n
-            # unread lists is granted the n largest of these.
-            most = np.concatenate(([0.0], np.cumsum(np.sort(gained[:, -1])[::-1])))
-            if least + most[-1] >= bar:
-                continue  # a vector not met in any list could still qualify
-            able = np.flatnonzero(lower + most[len(query) - lists_read] >= bar)
-            if len(able) <= max(4 * k, size // 4):
+        size = len(self.vectors)
+        own = query / max(1.0, float(np.abs(query).max(initial=0)))
+        unit = self.scale * max(1.0, float(np.abs(query).max(initial=0)))
+        by_weight = np.argsort(-np.abs(own))
+        # Rounding is far below this share of the largest score possible.
+        slack = 1e-9 * float(np.linalg.norm(own)) * float(np.sqrt(self.lengths.max(initial=0))) + 1e-300
+        ends = max(2 * k, size // 32)
+        met = [self.rising[i, -ends:] if own[i] > 0 else self.rising[i, :ends] for i in by_weight[: 2 * _STEP]]
+        good = np.unique(np.concatenate(met))
+        least = -math.inf if bar is None else bar / unit
+        if len(good) >= k:
+            least = max(least, float(np.partition(own @ self.lists[:, good], -k)[-k]))
+        middle, read = np.zeros(size), np.zeros(size)
+        self.entries += self.lists.size
+        self.entries_read += sum(map(len, met))
+        for at in range(0, len(own), _STEP):
+            part = by_weight[at : at + _STEP]
+            middle += own[part] @ self.lists[part]
+            read += self.squares[part].sum(axis=0)
+            self.entries_read += len(part) * size
+            unread = float(np.linalg.norm(own[by_weight[at + _STEP :]]))
+            reach = unread * np.sqrt(np.maximum(self.lengths - read, 0)) + slack
+            able = np.flatnonzero(middle + reach >= least - slack)
+            if len(able) <= max(4 * k, size // 16):
                 return able
-        return np.flatnonzero(lower >= bar)
+        return able
+
+
+def exact_scores(vectors: np.ndarray, query: np.ndarray) -> list[int]:
+    """Inner products of integer-valued vectors, exact at any size."""
+    if float(np.abs(vectors).max(initial=0)) * float(np.abs(query).max(initial=0)) * max(1, len(query)) < _EXACT:
+        return (vectors @ query).astype(np.int64).tolist()
+    whole = [int(x) for x in query]
+    return [sum(int(x) * y for x, y in zip(v, whole)) for v in vectors]
 
 
 def best_in_block(
@@ -88,10 +107,8 @@ def best_in_block(
         own_ids = ids[at : at + _LISTS]
         for i, query in enumerate(queries):
             # One more than k, as the query itself can be among them.
-            bar = -held[i][k - 1][0] if len(held[i]) >= k else -math.inf
-            rows = lists.contenders(query, k + 1, bar)
-            scores = lists.vectors[rows] @ query
-            found = [(-int(s), int(v)) for s, v in zip(scores, own_ids[rows]) if v != query_ids[i]]
+            rows = lists.contenders(query, k + 1, -held[i][k - 1][0] if len(held[i]) >= k else None)
+            found = [(-s, int(v)) for s, v in zip(exact_scores(lists.vectors[rows], query), own_ids[rows]) if v != query_ids[i]]
             held[i] = sorted(held[i] + found)[:k]
     for query_id, best in zip(query_ids, held):
         for score, vec_id in best:
@@ -99,16 +116,26 @@ def best_in_block(
 
 
 def integer_components(vector: Column, scale: int = DEFAULT_SCALE) -> Column:
-    """Each component times ``scale``, rounded down."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    """Each component times ``scale``, rounded down, as a double of that whole value."""
+
+    def whole(x: Column) -> Column:
+        # From 2^52 on all doubles are whole, and they can be too large for a bigint.
+        return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+
+    return F.transform(vector, lambda x: whole(x.cast("double") * scale))
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
     """Rows of equal length; missing components are 0."""
     width = max(map(len, vectors))
     if all(len(v) == width for v in vectors):
-        return np.stack(vectors.to_numpy()).astype(np.int64)
-    return np.stack([np.pad(np.asarray(v, np.int64), (0, width - len(v))) for v in vectors])
+        return np.stack(vectors.to_numpy()).astype(np.float64)
+    return np.stack([np.pad(np.asarray(v, np.float64), (0, width - len(v))) for v in vectors])
+
+
+def _beyond_long(score: int) -> str:
+    """Digits that sort like the scores that don't fit a bigint; empty for those that do."""
+    return str(10**320 + score) if not -_LONG < score < _LONG - 1 else ""
 
 
 def top_k_search(
@@ -126,12 +153,14 @@ def top_k_search(
     candidates are all returned. Rows with a null id, or a vector that is null, empty or
     holds null or non-finite components, take no part. An id stands for one vector:
     repeated rows count once, and of different vectors under one id the smallest counts.
-    Shorter vectors are taken to end in zeros. Other columns are ignored.
+    Shorter vectors are taken to end in zeros. Other columns are ignored. Components can have
+    any size that a float can have (doubles: below 1e150 times ``scale``, else the vector takes
+    no part); the order is exact, and scores beyond 64 bits are given as the nearest bigint.
 
     Queries and candidates are dealt to blocks of bounded size, every pair of blocks meets
     in one task, and only k rows per query and pair are shuffled on.
     """
-    sound = F.forall(F.col(vector), lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    sound = F.forall(F.col(vector), lambda x: x.isNotNull() & (F.abs(x.cast("double") * scale) < _LARGEST))
     own = (
         items.where(F.col(vec_id).isNotNull() & (F.size(vector) > 0) & sound)
         .select(F.col(vec_id).alias("id"), integer_components(F.col(vector), scale).alias("v"), is_query.alias("asks"))
@@ -140,7 +169,8 @@ def top_k_search(
     )
     counts = items.agg(F.count("*").alias("all"), F.count_if(is_query).alias("asking")).first()
     query_blocks = max(1, -(-counts["asking"] // QUERY_BLOCK))
-    item_blocks = max(1, -(-counts["all"] // CANDIDATE_BLOCK))
+    # Few vectors are still dealt to enough tasks.
+    item_blocks = max(1, -(-counts["all"] // CANDIDATE_BLOCK), min(shuffle_partitions(items.sparkSession), counts["all"] // _LISTS))
 
     def block(count: int, seed: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(count)).cast("int")
@@ -158,12 +188,13 @@ def top_k_search(
             found = list(
                 best_in_block(asked["id"].to_numpy(), both[: len(asked)], offered["id"].to_numpy(), both[len(asked) :], k)
             )
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+        rows = [(q, v, max(-_LONG, min(_LONG - 1, score)), _beyond_long(score)) for q, v, score in found]
+        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score", "beyond"])
 
     found = (
         queries.groupBy("qb", "ib")
         .cogroup(candidates.groupBy("qb", "ib"))
-        .applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
+        .applyInPandas(search, "query_id bigint, vec_id bigint, score bigint, beyond string")
     )
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("beyond"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
