@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import defaultdict
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.session import scratch_path
 from lakeloom.sinks.topics import publish
+from lakeloom.sources.files import file_system
 from lakeloom.plans import topics
 
 # Output column and the CSV header name it is taken from.
@@ -35,22 +36,40 @@ BOOK_COLUMNS = (
 MESSAGE_FIELDS = ("name", "author", "userRating", "reviews", "price", "year", "genre")
 
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# Read at a time until a file's first line is complete.
+_HEADER_BYTES = 8192
 _GLOB_SIGNS = re.compile(r"([\\{}\[\]*?])")
 
 
+def _first_lines(batches):
+    """``mapInPandas`` function: the first line of every listed file, read from its start only."""
+    import pandas as pd
+
+    for batch in batches:
+        headers = []
+        for path in batch["file"]:
+            filesystem, place = file_system(path)
+            with filesystem.open_input_stream(place) as stream:
+                start = b""
+                while b"\n" not in start and (more := stream.read(_HEADER_BYTES)):
+                    start += more
+            headers.append(start.partition(b"\n")[0].decode("utf-8").removesuffix("\r"))
+        yield pd.DataFrame({"file": batch["file"], "header": headers})
+
+
 def file_layouts(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
     """``(header line, files)`` for every distinct header of the files below ``path``.
 
-    Files are read in splits of any size; the header is the first row that was read from
-    the start of a file. Like Spark's own file index, the driver holds the file names.
+    Tasks read only the start of each file. Like Spark's own file index, the driver holds the
+    file names.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    first = lines.where(F.col("_metadata.file_block_start") == 0).select(
-        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place")
-    )
-    headers = first.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return [(r["header"], r["files"]) for r in layouts.orderBy("header").collect()]
+    # The text column isn't read, as only the path is asked for.
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
+    files = listed.select(F.col("path").alias("file")).repartition(max(1, spark.sparkContext.defaultParallelism))
+    layouts = defaultdict(list)
+    for row in files.mapInPandas(_first_lines, "file STRING, header STRING").toLocalIterator():
+        layouts[row["header"]].append(row["file"])
+    return [(header, sorted(found)) for header, found in sorted(layouts.items())]
 
 
 def read_layout(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
@@ -58,8 +77,8 @@ def read_layout(spark: SparkSession, header: str, files: list[str]) -> DataFrame
     fields become ''. Of columns with the same name the first counts."""
     names = next(csv.reader([header.removeprefix("\ufeff")]), [])
     schema = ", ".join(f"f{i} STRING" for i in range(len(names)))
-    # File names come percent-encoded, and the reader takes some signs as patterns.
-    paths = [_GLOB_SIGNS.sub(r"\\\1", unquote(f)) for f in files]
+    # The reader takes some signs as patterns.
+    paths = [_GLOB_SIGNS.sub(r"\\\1", f) for f in files]
     rows = spark.read.options(**_CSV_OPTIONS, maxColumns=max(20_480, len(names) + 1)).schema(schema).csv(paths)
     return rows.select(
         *[

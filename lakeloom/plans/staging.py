@@ -12,28 +12,17 @@ without ``/``) whose name does not contain ``.inprogress``. Lines end at ``\\n``
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import line_count, split_lines, utf8_length
-from lakeloom.session import scratch_path
-from lakeloom.sinks.files import write_partitioned
-from lakeloom.sources.files import read_table
+from lakeloom.session import checkpoint_root, scratch_path
+from lakeloom.sources.files import file_system, read_table
 
 UNFINISHED_MARKER = ".inprogress"
 
-
-def _filesystem(root: str):
-    """A pyarrow file system and the root's path inside it (local paths, HDFS,
-    S3 and GCS URIs)."""
-    from pyarrow import fs
-
-    if "://" in root:
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), urlparse(root).path if root.startswith("file:") else root
+# The file that holds a directory's merged lines.
+MERGED_FILE = "part-00000.txt"
 
 
 def _list_directories(root: str):
@@ -43,7 +32,7 @@ def _list_directories(root: str):
         import pandas as pd
         from pyarrow import fs
 
-        filesystem, base = _filesystem(root)
+        filesystem, base = file_system(root)
         base = base.rstrip("/")
         for batch in batches:
             rows = []
@@ -70,7 +59,7 @@ def _read_contents(root: str):
     def run(batches):
         import pandas as pd
 
-        filesystem, _ = _filesystem(root)
+        filesystem, _ = file_system(root)
         for batch in batches:
             contents = []
             for path in batch["path"]:
@@ -98,7 +87,7 @@ def read_staging_tree(spark: SparkSession, root: str, num_partitions: int | None
     """
     from pyarrow import fs
 
-    filesystem, base = _filesystem(root)
+    filesystem, base = file_system(root)
     entries = [info.base_name for info in filesystem.get_file_info(fs.FileSelector(base.rstrip("/") or "/"))]
     parts = num_partitions or _default_parallelism(spark)
     listing = (
@@ -152,12 +141,12 @@ def staged_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory_frame(read_table(spark, data_dir, "staged_files"))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``dir, file_name, file_line, line``: every line of every given file,
-    numbered from 1 within its file."""
+def file_lines(files: DataFrame, *more: str) -> DataFrame:
+    """``dir, file_name, file_line, line``: every line of every given file, numbered from 1
+    within its file, with any further columns of ``files`` asked for."""
     return files.select(
-        "dir", "file_name", F.posexplode(split_lines(F.col("content"))).alias("pos", "line")
-    ).select("dir", "file_name", (F.col("pos") + 1).cast("long").alias("file_line"), "line")
+        "dir", "file_name", *more, F.posexplode(split_lines(F.col("content"))).alias("pos", "line")
+    ).select("dir", "file_name", *more, (F.col("pos") + 1).cast("long").alias("file_line"), "line")
 
 
 def merged_lines_frame(files: DataFrame) -> DataFrame:
@@ -178,32 +167,61 @@ def merged_lines_frame(files: DataFrame) -> DataFrame:
     )
 
 
-def compact(files: DataFrame, target: str, writers: int = 8) -> DataFrame:
-    """Write one text file in ``<target>/<dir>/`` for every directory with selected
-    files, an empty one if they have no lines. A rerun replaces those directories and
-    nothing else.
+def _write_directories(target: str):
+    """``mapInArrow`` function: append texts, which come sorted by directory, to one file each."""
 
-    The merged lines are first written as a scratch table split by directory, where
-    large directories keep several tasks busy. One small job per directory then writes
-    its single file, ``writers`` of them at a time. Returns the merged lines.
-    """
-    spark = files.sparkSession
-    scratch = scratch_path(spark, "merged_lines")
-    merged = merged_lines_frame(files)
-    write_partitioned(merged, scratch, ["dir"], sort_cols=["line_no"])
-    table = spark.read.schema("line_no BIGINT, line STRING, dir STRING").parquet(scratch)
+    def run(batches):
+        import pyarrow as pa
+
+        filesystem, base = file_system(target)
+        current, out, size = None, None, 0
+        try:
+            for batch in batches:
+                done = []
+                for name, text in zip(batch.column("dir").to_pylist(), batch.column("text")):
+                    if name != current:
+                        if out is not None:
+                            out.close()
+                            done.append((current, size))
+                        filesystem.create_dir(f"{base.rstrip('/')}/{name}", recursive=True)
+                        current, out, size = name, filesystem.open_output_stream(f"{base.rstrip('/')}/{name}/{MERGED_FILE}"), 0
+                    plain = text.as_py().encode("utf-8")
+                    out.write(plain)
+                    size += len(plain)
+                if done:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], ["dir", "bytes"])
+        finally:
+            if out is not None:
+                out.close()
+        if current is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([current]), pa.array([size])], ["dir", "bytes"])
 
-    def write_directory(name: str) -> None:
-        lines = table.where(F.col("dir") == name).repartition(1).sortWithinPartitions("line_no")
-        lines.select("line").write.mode("overwrite").text(f"{target.rstrip('/')}/{name}")
+    return run
+
+
+def compact(files: DataFrame, target: str) -> DataFrame:
+    """Write one text file in ``<target>/<dir>/`` for every directory with selected
+    files, an empty one if they have no lines. A rerun replaces those files and nothing else.
 
-    names = [r["dir"] for r in selected(files).select("dir").distinct().collect()]
-    with ThreadPoolExecutor(writers) as pool:
-        list(pool.map(write_directory, names))
-    return table.select("dir", "line_no", "line")
+    However many directories there are, one job writes them all: a directory's files meet in
+    one task in order of name, and the task appends their text to the directory's file. A task
+    that is repeated writes its files anew. Returns ``dir, bytes`` of the files written.
+    """
+    lines = split_lines(F.col("content"))
+    text = F.when(F.size(lines) > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    written = (
+        selected(files)
+        .select("dir", "file_name", text.alias("text"))
+        .repartition("dir")
+        .sortWithinPartitions("dir", "file_name")
+        .mapInArrow(_write_directories(target), "dir STRING, bytes BIGINT")
+    )
+    checkpoint_root(files.sparkSession)
+    return written.checkpoint()
 
 
 def staging_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the finished files of each staging directory into one file."""
-    out = target or scratch_path(spark, "compacted")
-    return compact(read_table(spark, data_dir, "staged_files"), out)
+    """Merge the finished files of each staging directory into one file; return the merged lines."""
+    files = read_table(spark, data_dir, "staged_files")
+    compact(files, target or scratch_path(spark, "compacted"))
+    return merged_lines_frame(files)

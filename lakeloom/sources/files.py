@@ -68,3 +68,18 @@ def table_glob(data_dir: str, name: str) -> str:
     table (a single file or a folder of part files) as its input.
     """
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def file_system(location: str):
+    """The pyarrow file system that holds ``location`` and the path inside it, for tasks that
+    read or write single files (local paths, HDFS, S3 and GCS locations; nothing is decoded)."""
+    from pyarrow import fs
+
+    scheme, colon, rest = location.partition(":")
+    if not colon or "/" in scheme:
+        return fs.LocalFileSystem(), location
+    if scheme == "file":
+        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}"
+    host, _, path = rest.removeprefix("//").partition("/")
+    filesystem, base = fs.FileSystem.from_uri(f"{scheme}://{host}")
+    return filesystem, f"{base.rstrip('/')}/{path}"

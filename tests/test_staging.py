@@ -87,3 +87,18 @@ def test_reads_a_real_tree_with_hidden_names(spark, tmp_path):
     assert selected == [".dot.csv", "_hidden.csv", "a.csv"]
     merged = [r["line"] for r in staging.merged_lines_frame(tree).orderBy("line_no").collect()]
     assert merged == ["h", "1", "2"]
+
+
+def test_one_run_writes_any_number_of_directories(spark, tmp_path):
+    def jobs_of(count: int) -> int:
+        rows = [(f"day {i}%=ü", f"{name}.csv", f"{i}{name}") for i in range(count) for name in "ba"]
+        files = spark.createDataFrame(rows, "dir STRING, file_name STRING, content STRING")
+        spark.sparkContext.setJobGroup(f"compact {count}", "")
+        written = staging.compact(files, str(tmp_path / str(count))).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(r["dir"] for r in written) == sorted({r[0] for r in rows})
+        for i in range(count):
+            assert (tmp_path / str(count) / f"day {i}%=ü" / staging.MERGED_FILE).read_text() == f"{i}a\n{i}b\n"
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"compact {count}"))
+
+    assert jobs_of(2) == jobs_of(1000) > 0
