@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import maybe_broadcast
 from lakeloom.operators.ranking import global_rank, top_k, top_n_per_group
-from lakeloom.session import scratch_path
+from lakeloom.session import checkpoint_root, scratch_path
 from lakeloom.sinks.files import write_quarantine
 from lakeloom.sources.files import read_table
 
@@ -423,3 +423,61 @@ def setup_catalog(
     for part in counts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# ---------------------------------------------------------------- importance
+
+# Share of an airport's importance that goes on along its departures.
+DAMPING = 0.85
+# Rounds in one plan; after them the weights are checkpointed and compared.
+ROUNDS_PER_PLAN = 4
+
+
+def importance_frame(flights: DataFrame, airports: DataFrame, tolerance: float = 1e-7) -> DataFrame:
+    """``airport_id, airport_name, importance``: how central each airport is in the network.
+
+    An airport passes its importance on to where its flights go, in equal parts per flight.
+    ``DAMPING`` of what arrives counts, the rest is dealt evenly to all airports, and so is all
+    of airports without departures. The importances sum to 1, each within ``tolerance`` of the
+    exact value, relative to it.
+
+    Dealing evenly scales all weights alike. So weights solve ``w = 1 + DAMPING * arriving``
+    and are scaled to the sum of 1 at the end. A round brings them closer to the solution by the
+    factor ``DAMPING`` at least, so the change of the last round bounds the error that is left.
+    Flights are counted per route before anything else, so rounds work on routes only.
+    """
+    checkpoint_root(flights.sparkSession)
+    known = airports.select("airport_id").distinct()
+    ends = [maybe_broadcast(known.withColumnRenamed("airport_id", name)) for name in ("OriginAirportID", "DestAirportID")]
+    routes = flights.groupBy("OriginAirportID", "DestAirportID").agg(F.count(F.lit(1)).alias("flights"))
+    for end in ends:
+        routes = routes.join(end, end.columns)
+    departures = routes.groupBy("OriginAirportID").agg(F.sum("flights").alias("departures"))
+    shares = routes.join(departures, "OriginAirportID").select(
+        F.col("OriginAirportID").alias("origin"), F.col("DestAirportID").alias("airport_id"),
+        (F.col("flights") / F.col("departures")).alias("share"),
+    ).checkpoint()
+
+    weights = known.select("airport_id", F.lit(1.0).alias("weight"), F.lit(0.0).alias("before"))
+    # Weights are 1 or more, so this also bounds the relative error, once more for their sum.
+    enough = tolerance * (1 - DAMPING) / DAMPING / 2
+    change = None
+    while change is None or change > enough:
+        for _ in range(ROUNDS_PER_PLAN):
+            passed_on = weights.select(F.col("airport_id").alias("origin"), "weight")
+            arriving = shares.join(passed_on, "origin").groupBy("airport_id").agg(F.sum(F.col("share") * F.col("weight")).alias("sum"))
+            weights = weights.join(arriving, "airport_id", "left").select(
+                "airport_id", (1 + DAMPING * F.coalesce("sum", F.lit(0.0))).alias("weight"), F.col("weight").alias("before")
+            )
+        weights = weights.checkpoint()
+        change, total = weights.agg(F.sum(F.abs(F.col("weight") - F.col("before"))), F.sum("weight")).first()
+        if change is None:
+            break
+    return airports.join(weights, "airport_id").select(
+        "airport_id", F.col("name").alias("airport_name"), (F.col("weight") / F.lit(total)).alias("importance")
+    )
+
+
+def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each airport is, weighing arrivals by the importance of where they come from."""
+    return importance_frame(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))

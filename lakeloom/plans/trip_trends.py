@@ -15,6 +15,8 @@ from lakeloom.operators.joins import maybe_broadcast
 from lakeloom.plans.taxi import DROPOFF_ID, PICKUP, PICKUP_ID, distinct_trips_frame, zone_lookup
 from lakeloom.sources.files import read_table
 
+DROPOFF = "tpep_dropoff_datetime"
+
 
 def _boroughs(zones: DataFrame, key: str, name: str) -> DataFrame:
     """The zone lookup as ``key`` (integer id) and ``name`` (its borough)."""
@@ -89,3 +91,54 @@ def daily_trend_frame(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def borough_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips per drop-off borough without gaps, with a seven-day moving mean."""
     return daily_trend_frame(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones"))
+
+
+def trips_under_way_frame(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """``borough, from_ts, to_ts, trips``: the spans of time with the same number of trips under
+    way to a borough, each from its first moment until right before ``to_ts``.
+
+    Every start adds one trip and every end takes one away. What cancels out at a moment leaves
+    no mark, so a trip that ends as another starts begins no new span. The changes are summed
+    day by day, and each day starts from the total of the days before it, so a borough with
+    most of the trips is spread over many tasks.
+    """
+    lookup = maybe_broadcast(zone_lookup(zones).where(F.col("Borough").isNotNull()).select("zone_id", "Borough"))
+    kept = trips.where(F.col(DROPOFF) > F.col(PICKUP)).select("trip_id", DROPOFF_ID, PICKUP, DROPOFF)
+    ends = F.array(
+        F.struct(F.col(PICKUP).alias("ts"), F.lit(1).alias("change")), F.struct(F.col(DROPOFF).alias("ts"), F.lit(-1).alias("change"))
+    )
+    changes = (
+        kept.dropDuplicates(["trip_id"])
+        .join(lookup, F.col(DROPOFF_ID) == F.col("zone_id"))
+        .select(F.col("Borough").alias("borough"), F.explode(ends).alias("end"))
+        .groupBy("borough", F.col("end.ts").alias("ts"))
+        .agg(F.sum("end.change").alias("change"))
+        .where("change != 0")
+        .withColumn("day", F.to_date("ts"))
+    )
+    in_order = Window.partitionBy("borough").orderBy("day")
+    days = changes.groupBy("borough", "day").agg(F.sum("change").alias("total"), F.min("ts").alias("first")).select(
+        "borough",
+        "day",
+        F.coalesce(F.sum("total").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.lead("first").over(in_order).alias("next_day"),
+    )
+    of_day = Window.partitionBy("borough", "day").orderBy("ts")
+    running = changes.select(
+        "borough", "day", "ts", F.lead("ts").over(of_day).alias("next"), F.sum("change").over(of_day).alias("running")
+    )
+    return (
+        running.join(days, ["borough", "day"])
+        .select(
+            "borough",
+            F.col("ts").alias("from_ts"),
+            F.coalesce("next", "next_day").alias("to_ts"),
+            (F.col("before") + F.col("running")).alias("trips"),
+        )
+        .where("trips > 0")
+    )
+
+
+def borough_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips are under way to each borough at every moment."""
+    return trips_under_way_frame(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones"))

@@ -33,3 +33,16 @@ SELECT borough, day AS pickup_date, trips,
        avg(trips) OVER (PARTITION BY borough ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS mean_7d
 FROM d
 """
+
+# Every moment at which a trip to the borough starts or ends, with the trips then under way;
+# moments that change nothing are left out.
+BOROUGH_TRIPS_UNDER_WAY_SQL = """
+WITH t AS (
+  SELECT DISTINCT trip_id, Borough AS borough, tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b
+  FROM trips JOIN zones ON DOLocationID = TRY_CAST(LocationID AS INT)
+  WHERE Borough IS NOT NULL AND tpep_dropoff_datetime > tpep_pickup_datetime),
+e AS (SELECT borough, a AS ts, 1 AS d FROM t UNION ALL SELECT borough, b, -1 FROM t),
+c AS (SELECT borough, ts, sum(d) AS d FROM e GROUP BY ALL HAVING sum(d) != 0),
+r AS (SELECT borough, ts AS from_ts, lead(ts) OVER w AS to_ts, (sum(d) OVER w)::BIGINT AS trips FROM c WINDOW w AS (PARTITION BY borough ORDER BY ts))
+SELECT * FROM r WHERE trips > 0
+"""

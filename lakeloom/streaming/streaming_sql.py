@@ -34,3 +34,17 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, CAST(count(*)
 FROM w GROUP BY window_start
 UNION ALL SELECT NULL, NULL, 0
 """
+
+STREAM_LATE_TRIPS_SQL = """
+WITH m AS (SELECT arrived_at, max(max(tpep_pickup_datetime)) OVER (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 HOUR AS mark
+           FROM trip_feed GROUP BY arrived_at),
+t AS (SELECT trip_id, min(arrived_at) AS arrived_at, arg_min(tpep_pickup_datetime, arrived_at) AS pickup FROM trip_feed GROUP BY trip_id),
+h AS (SELECT date_trunc('hour', pickup) AS hour, coalesce(date_trunc('hour', pickup) + INTERVAL 1 HOUR <= mark, false) AS late FROM t JOIN m USING (arrived_at))
+SELECT hour, count(*) FILTER (NOT late) AS on_time_trips, count(*) FILTER (late) AS late_trips FROM h GROUP BY hour
+"""
+
+STREAM_SILENT_PARTITIONS_SQL = """
+WITH m AS (SELECT topic, partition, timestamp AS silent_from, lead(timestamp) OVER (PARTITION BY topic, partition ORDER BY timestamp) AS silent_until FROM topic_log)
+SELECT * FROM m WHERE silent_until > silent_from + INTERVAL 1 HOUR
+   OR silent_until IS NULL AND (SELECT max(timestamp) FROM topic_log) > silent_from + INTERVAL 1 HOUR
+"""

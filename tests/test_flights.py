@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from lakeloom.plans import flights, flights_sql
@@ -146,3 +147,24 @@ def test_quarantine_of_clean_flights_is_empty(spark, tmp_path):
     for _ in range(2):
         assert flights.flights_quarantine(spark, str(folder), out).count() == 0
         assert spark.read.parquet(out).count() == 1
+
+
+def test_importance_matches_an_exact_solution(spark):
+    """A small network with a dead end, a loop, an unused airport and flights to unknown places."""
+    ids = [1, 2, 3, 4, 5, 6]
+    links = [(1, 2)] * 3 + [(1, 3), (2, 3), (3, 1), (3, 3), (2, 4), (5, 1), (1, 99), (99, 1)]
+    airports_table = spark.createDataFrame([(i, "same name" if i < 3 else f"n{i}") for i in ids], "airport_id INT, name STRING")
+    found = flights.importance_frame(spark.createDataFrame(links, "OriginAirportID INT, DestAirportID INT"), airports_table)
+    rows = {r["airport_id"]: r["importance"] for r in found.collect()}
+    size, own = len(ids), [(a, b) for a, b in links if a in ids and b in ids]
+    matrix = np.zeros((size, size))
+    for a in ids:
+        departures = [b for x, b in own if x == a]
+        for b in departures or ids:
+            matrix[b - 1, a - 1] += 1 / len(departures or ids)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * matrix, np.full(size, 0.15 / size))
+    assert sum(rows.values()) == pytest.approx(1, rel=1e-12)
+    assert [rows[i] for i in ids] == pytest.approx(exact.tolist(), rel=1e-6)
+    none = flights.importance_frame(spark.createDataFrame([], "OriginAirportID INT, DestAirportID INT"), airports_table)
+    assert {round(r["importance"], 12) for r in none.collect()} == {round(1 / 6, 12)}
+    assert flights.importance_frame(spark.createDataFrame(links, "OriginAirportID INT, DestAirportID INT"), airports_table.limit(0)).count() == 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeloom.ml import flowers, tuning
 from lakeloom.plans import flights, staged_events, staged_events_sql, topics, topics_sql, trip_trends, trip_trends_sql, users
 from lakeloom.sinks.jdbc import write_table
-from tests.conftest import assert_matches_sql, duck_rows
+from tests.conftest import assert_matches_sql, duck_rows, write_tables
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -91,6 +91,12 @@ def test_import_brings_new_users_once(spark, tmp_path):
         assert table.count() == total
     assert {r["user_id"]: r["run"] for r in table.collect()} == {0: 1, 1: 1, 2: 1, 3: 2, 4: 2, 5: 2}
     assert sorted(tuple(r)[:5] for r in table.collect()) == [r[:5] for r in rows]
+    # A user of exactly the newest time known can be added later.
+    rows.append((6, "late", None, None, None, rows[5][5]))
+    for _ in range(2):
+        write_table(spark.createDataFrame(rows, users.user_schema()), url, "people", mode="overwrite")
+        table = users.import_new_users(spark, url, "people", out, partition_size=2)
+    assert sorted((r["user_id"], r["run"]) for r in table.collect())[5:] == [(5, 2), (6, 3)]
 
 
 def test_confusion_matrix_agrees_with_the_training_report(spark, data_root, tmp_path):
@@ -110,3 +116,44 @@ def test_tuning_chooses_the_best_depth_and_saves_it(spark, data_root, tmp_path):
     assert len(chosen) == 1 and chosen[0][1] == max(r[1] for r in first)
     assert all(r[1] < chosen[0][1] for r in first if r[0] < chosen[0][0])
     assert PipelineModel.load(path).stages[0].getMaxDepth() == chosen[0][0]
+
+
+def test_trips_under_way_match_sql(spark, data_root, tmp_path):
+    day = dt.datetime(2026, 1, 1, 23, 50, tzinfo=dt.timezone.utc)
+    minute = dt.timedelta(minutes=1)
+    trips = [
+        (1, day, day + 20 * minute, 1), (1, day, day + 20 * minute, 1), (2, day + 5 * minute, day + 3000 * minute, 2),
+        (3, day + 20 * minute, day + 21 * minute, 1), (4, day, day, 1), (5, day, day - minute, 1), (6, day, day + minute, 3), (7, day, day + minute, None),
+    ]
+    folder = write_tables(spark, tmp_path, {
+        "trips": (trips, "trip_id BIGINT, tpep_pickup_datetime TIMESTAMP, tpep_dropoff_datetime TIMESTAMP, DOLocationID INT"),
+        "zones": ([("1", "A", "x"), ("2", "A", "y"), ("3", None, "z")], "LocationID STRING, Borough STRING, Zone STRING"),
+    })
+    spans = trip_trends.borough_trips_under_way(spark, str(folder)).orderBy("from_ts").collect()
+    assert [r["trips"] for r in spans] == [1, 2, 1]
+    for path in (folder, data_root / "sf0.01", data_root / "odd"):
+        assert_matches_sql(trip_trends.borough_trips_under_way(spark, str(path)), path, trip_trends_sql.BOROUGH_TRIPS_UNDER_WAY_SQL)
+
+
+def test_resent_events_keep_their_newest_version_in_any_order(spark, tmp_path):
+    """Made-up event files that correct earlier ones."""
+    def line(event: int, amount: str, note: str = "") -> str:
+        return f"{event},2026-01-02 03:04:05,k,{amount},{note}\n"
+
+    ts = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    files = [
+        ("d1", "a.csv", line(1, "1") + line(2, "2") + line(2, "2.0"), ts), ("d2", "b.csv", line(1, "3") + line(1, "1"), ts + dt.timedelta(1)),
+        ("d1", "c.csv", line(1, "9") + "broken\n", ts - dt.timedelta(1)), ("d2", "z.csv", line(2, "5") + line(2, "6"), ts),
+        ("d2", "x.inprogress.csv", line(1, "7"), ts + dt.timedelta(9)), ("d1", "b.csv", line(1, "1"), ts),
+    ]
+    table = spark.createDataFrame(files, "dir STRING, file_name STRING, content STRING, modified_ts TIMESTAMP")
+    whole = staged_events.merge_events(table, str(tmp_path / "whole"))
+    assert sorted((r["event_id"], r["amount"], r["versions"]) for r in whole.collect()) == [(1, 1.0, 3), (2, 6.0, 3)]
+    history = spark.read.parquet(str(tmp_path / "whole" / "history"))
+    assert sorted((r["event_id"], r["amount"]) for r in history.collect()) == [(1, 3.0), (1, 9.0), (2, 2.0), (2, 5.0)]
+    assert [r["line"] for r in spark.read.parquet(str(tmp_path / "whole" / "rejects")).collect()] == ["broken"]
+    before = None
+    for i, name in enumerate(["z.csv", "b.csv", "a.csv", "c.csv", "b.csv"]):
+        part = staged_events.merge_events(table.where(F.col("file_name") == name), str(tmp_path / str(i)), before)
+        before = str(tmp_path / str(i))
+    assert sorted(map(tuple, part.collect())) == sorted(map(tuple, whole.collect()))
