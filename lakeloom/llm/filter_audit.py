@@ -4,7 +4,7 @@ Five filters judge a document: A too few words, B too many repeated words, C too
 D unwanted signs, and E a text that a document with a smaller id has too. A to D need only the
 document itself. E can change later, when a copy with a smaller id arrives.
 
-Files are streamed in micro-batches. Each text has a state with the smallest id seen so far and
+Files are streamed in micro-batches. The state of each text has the smallest id seen so far and
 how its documents were counted. When a smaller id arrives, the count of the earlier holder as a
 first copy is taken back and it is counted as a repeat. Every batch writes such changes as
 signed counts per part of the corpus and per set of failed filters, so their sum is right at any
@@ -40,6 +40,9 @@ REPEATED = 1 << FILTERS.index("E")
 #: Micro-batches that a table's files are dealt to.
 BATCHES = 4
 
+#: Texts that share a state, about.
+GROUPED_TEXTS = 64
+
 #: Texts whose counts a task merges before they are sent to their states.
 _MERGED_TEXTS = 20_000
 
@@ -93,11 +96,14 @@ _ROW = ["digest", "unnamed", "first", "part", "mask", "good", "toxic", "n"]
 _TYPES = [pa.binary(), pa.bool_(), pa.int64(), pa.string(), pa.int32(), pa.bool_(), pa.bool_(), pa.int64()]
 
 
+def text_digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
+
 def _judge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per text and kind with its smallest id in this task, and the task's counts.
 
-    Very many copies of a text so reach its state as few rows. Counts need no state; they have
-    a key of a single byte in place of a text's digest.
+    Very many copies of a text so reach its state as few rows. The counts have no digest.
     """
     texts: dict[bytes, FirstCopies] = {}
     changes: Counter[Kind] = Counter()
@@ -114,7 +120,7 @@ def _judge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py() or ""
             kind = (part, failed_filters(text), good, toxic)
             changes[kind] += 1
-            digest = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            digest = text_digest(text)
             texts[digest] = add_copies(texts.get(digest), (doc_id is None, doc_id or 0), kind, 1, changes)
             if len(texts) >= _MERGED_TEXTS:
                 yield rows(held())
@@ -122,29 +128,31 @@ def _judge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if texts:
         yield rows(held())
     if changes:
-        yield rows([(hashlib.blake2b(repr(kind).encode(), digest_size=1).digest(), False, 0, *kind, n) for kind, n in changes.items()])
+        yield rows([(None, False, 0, *kind, n) for kind, n in changes.items()])
 
 
-def _update_text(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take a batch's documents of one text into its state and give the changes in the counts."""
-    if len(key[0]) == 1:
-        for batch in batches:
-            yield batch[_ROW[3:]]
-        return
-    before = known = pickle.loads(state.get[0]) if state.exists else None
+def _update_texts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take a batch's documents into the state of their texts and give the changes in the counts."""
+    known: dict[bytes, FirstCopies] = pickle.loads(state.get[0]) if state.exists else {}
     changes: Counter[Kind] = Counter()
     for batch in batches:
-        for unnamed, first, *kind, count in zip(*[batch[name].tolist() for name in _ROW[1:]]):
-            known = add_copies(known, (unnamed, first), tuple(kind), count, changes)
-    if known != before:
-        state.update((pickle.dumps(known),))
+        for digest, unnamed, first, *kind, count in zip(*[batch[name].tolist() for name in _ROW]):
+            if digest is None:
+                changes[tuple(kind)] += count
+            else:
+                digest = bytes(digest)
+                known[digest] = add_copies(known.get(digest), (unnamed, first), tuple(kind), count, changes)
+    state.update((pickle.dumps(known),))
     if changes:
         yield pd.DataFrame([(*kind, n) for kind, n in changes.items()], columns=_ROW[3:])
 
 
-def stream_filter_counts(docs: DataFrame, labels: DataFrame, table: str, checkpoint: str):
+def stream_filter_counts(docs: DataFrame, labels: DataFrame, table: str, checkpoint: str, groups: int):
     """Start a stream that keeps counts per part, failed filters and labels in ``table``.
 
+    Texts share their state in ``groups`` groups of some dozens, as calling Python for each text
+    would take most of the time. A restarted stream must keep that number.
+
     ``docs`` is a stream with ``doc_id, text, part``. Every micro-batch writes its changes to a
     folder of its own, which a repeated batch replaces, so restarts neither lose nor repeat any.
     """
@@ -155,10 +163,13 @@ def stream_filter_counts(docs: DataFrame, labels: DataFrame, table: str, checkpo
     labelled = docs.join(maybe_broadcast(flags), "doc_id", "left").select(
         "doc_id", "text", "part", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic")
     )
+    # Counts go to any group.
+    own_hash = F.when(F.col("digest").isNull(), F.xxhash64("part", "mask")).otherwise(F.xxhash64("digest"))
     changes = (
         labelled.mapInArrow(_judge_texts, f"digest BINARY, unnamed BOOLEAN, first BIGINT, {_KIND}")
-        .groupBy("digest")
-        .applyInPandasWithState(_update_text, _KIND, "first_copies BINARY", "append", "NoTimeout")
+        .withColumn("texts", F.pmod(own_hash, F.lit(groups)))
+        .groupBy("texts")
+        .applyInPandasWithState(_update_texts, _KIND, "first_copies BINARY", "append", "NoTimeout")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -230,7 +241,8 @@ def audit_filters(
     stream = spark.readStream.schema(found.schema).option("maxFilesPerTrigger", max(1, -(-files // batches)))
     own = stream.parquet(f"{docs[:-1]}[{docs[-1]}]").select("doc_id", "text", F.coalesce(F.col(part), F.lit("")).alias("part"))
     out = scratch_path(spark, "filter_audit")
-    query = stream_filter_counts(own, labels, f"{out}/table", f"{out}/_checkpoint")
+    groups = max(1, found.count() // GROUPED_TEXTS)
+    query = stream_filter_counts(own, labels, f"{out}/table", f"{out}/_checkpoint", groups)
     query.awaitTermination()
     if not path_exists(spark, f"{out}/table"):
         return filter_effects(spark.createDataFrame([], _KIND))
