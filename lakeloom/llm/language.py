@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.llm.text import SharedModel, held_out, sample_rows
+from lakeloom.llm.text import SharedModel, held_out
 
 HIDDEN = 8
 WINDOW = 96
@@ -188,8 +188,10 @@ def train(
         return model
     symbols, targets = np.stack(rows, axis=1).astype(np.intp), np.array(targets)
     means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
+    # Languages with few windows repeat them, so that all are seen equally often.
+    own = [found for t in range(len(names)) if len(found := np.flatnonzero(targets == t))]
     while step < steps:
-        order = random.permutation(len(targets))
+        order = random.permutation(np.concatenate([np.resize(random.permutation(f), max(map(len, own))) for f in own]))
         for at in range(0, len(order), batch)[: steps - step]:
             picked = order[at : at + batch]
             gradients = _gradients(model, symbols[:, picked], targets[picked])
@@ -235,15 +237,24 @@ def train_on_documents(
 ) -> LanguageModel:
     """Fit the network to a sample of at most ``documents`` documents of known language.
 
-    Texts of up to ``text_bytes`` bytes outside the held-out quarter of ids are drawn, so
-    the sample has a fixed bound. Rows with a null text or language are never drawn.
+    Texts of up to ``text_bytes`` bytes outside the held-out quarter of ids are drawn, as many of
+    each language where there are, so the sample has a fixed bound and no language is too rare
+    to be learned. Rows with a null text or language are never drawn.
     """
     known = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("language")
     ).where(
         F.col("language").isNotNull() & (F.octet_length("text") <= text_bytes) & ~held_out(F.col("doc_id"))
     )
-    found = sample_rows(known, F.col("doc_id"), documents).collect()
+    totals = {r["language"]: r["count"] for r in known.groupBy("language").count().collect()}
+    each = max(1, documents // max(1, len(totals)))
+    # A seeded hash thins every language to about twice its share before the exact cut.
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1 << 52))
+    bounds = [x for name, n in totals.items() for x in (F.lit(name), F.lit(int((1 << 52) * min(1, (2 * each + 20) / n))))]
+    if bounds:
+        known = known.where(draw < F.create_map(*bounds)[F.col("language")])
+    place = F.row_number().over(Window.partitionBy("language").orderBy(draw, "doc_id", F.xxhash64("text")))
+    found = known.withColumn("place", place).where(F.col("place") <= each).orderBy("language", "place").collect()
     return train([r["text"] for r in found], [r["language"] for r in found])
 
 
@@ -251,7 +262,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """``struct<language, score>`` of every whole text of ``docs``.
 
     Null texts and texts without a letter are ``und`` with score 0, and so is everything
-    if the model knows no language.
+    if the model knows no language. Very long texts are read whole, repeated rows get the same
+    answer, an empty table gives none, and other columns are ignored.
     """
     shared = SharedModel(docs.sparkSession, model)
 
