@@ -148,9 +148,9 @@ def normal_words(text: Column) -> Column:
 
 
 def word_pairs(words: Column) -> Column:
-    """All neighbouring word pairs in order; empty for a single word."""
-    following = F.slice(words, 2, F.size(words))
-    return F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
+    """All neighbouring word pairs in order, as hashes; empty for a single word."""
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.xxhash64(a, b))
 
 
 def word_bigrams(words: Column) -> Column:
@@ -191,11 +191,21 @@ def text_pieces(text: Column) -> Column:
     return F.split(text, r"(?<=[^\p{L}\p{N}]{2}|\n)(?=[\p{L}\p{N}])")
 
 
-def matching_runs(texts: DataFrame, own: DataFrame, telling: Column, longest: int, min_dice: float) -> DataFrame:
+def templates_told(words: Column, needed: dict[str, list[int]]) -> Column:
+    """The templates (by number) that text with these words can match at all."""
+    if not needed:
+        return F.array().cast("array<int>")
+    known = F.create_map(*[part for word, own in needed.items() for part in (F.lit(word), F.array(*map(F.lit, own)))])
+    return F.array_distinct(F.flatten(F.transform(F.array_intersect(words, F.map_keys(known)), lambda w: known[w])))
+
+
+def matching_runs(texts: DataFrame, own: DataFrame, needed: dict[str, list[int]], longest: int, min_dice: float) -> DataFrame:
     """``doc_id, block, license, dice``: the runs of pieces that are most like a template.
 
-    Of runs that overlap, the most similar is kept. ``longest`` is the number of words that a
-    run may have at most to match any of the templates ``own``.
+    From each start the most similar run is taken, and of those that overlap, the most similar
+    again. ``needed`` has the templates by the words of
+    which a match holds at least one. ``longest`` is the number of words that a run may have at
+    most to match any of the templates ``own``.
     """
     # Every run lies within one stretch of twice its greatest length, and starts in its first half.
     reach = longest + 1
@@ -209,13 +219,14 @@ def matching_runs(texts: DataFrame, own: DataFrame, telling: Column, longest: in
         .select("doc_id", "digest", F.explode(stretches).alias("stretch"))
         .select("doc_id", "digest", "stretch.*")
         .withColumn("words", F.array_remove(normal_words(F.array_join("pieces", "")), ""))
-        .where(F.arrays_overlap("words", telling))
         .withColumn("found", word_bigrams(F.col("words")))
+        .withColumn("template", F.explode(templates_told(F.col("words"), needed)))
     )
     wanted, pairs, ends = F.col("wanted"), F.col("pairs"), F.col("ends")
     shared = F.size(F.array_intersect("found", "wanted"))
     near = (
-        cut.join(maybe_broadcast(own), shared >= F.col("least"))
+        cut.join(maybe_broadcast(own), "template")
+        .where(shared >= F.col("least"))
         .withColumn("pairs", word_pairs(F.col("words")))
         # The number of words before each piece, and in all.
         .withColumn(
@@ -242,7 +253,7 @@ def matching_runs(texts: DataFrame, own: DataFrame, telling: Column, longest: in
     def runs_from(i: Column) -> Column:
         stops = F.filter(
             F.sequence(i + 1, F.least(i + reach, F.size("pieces"))),
-            lambda j: (j == i + 1) | (ends[j] - ends[i] <= F.col("most") + 1),
+            lambda j: (ends[j] - ends[i] > F.col("least")) & ((j == i + 1) | (ends[j] - ends[i] <= F.col("most") + 1)),
         )
         return F.transform(stops, lambda j: run(i, j, within(ends[i], ends[j] - ends[i])))
 
@@ -252,7 +263,8 @@ def matching_runs(texts: DataFrame, own: DataFrame, telling: Column, longest: in
         return F.struct((-dice).alias("distance"), i.alias("first"), j.alias("last"))
 
     starts = F.filter(F.sequence(F.lit(0), F.least(F.lit(reach), F.size("pieces")) - 1), may_start)
-    close = F.filter(F.flatten(F.transform(starts, runs_from)), lambda r: r["distance"] <= -min_dice)
+    # Of the runs with one start, only the most similar can be the best of its place.
+    close = F.filter(F.transform(starts, lambda i: F.array_min(runs_from(i))), lambda r: r["distance"] <= -min_dice)
     text = F.array_join(F.slice("pieces", F.col("r.first") + 1, F.col("r.last") - F.col("r.first")), "")
     matches = near.select("doc_id", "digest", "at", "pieces", "license", F.explode(close).alias("r")).select(
         "doc_id", "digest",
@@ -291,22 +303,25 @@ def scan_licenses(
     template``) are held by every task and should be few thousand at most; null ones and
     those of a single word are ignored.
     """
+    listed = sorted({(r["license"], r["template"]) for r in templates.select("license", "template").dropna().collect()})
     own = (
-        templates.dropna()
-        .select("license", normal_words(F.col("template")).alias("words"))
+        docs.sparkSession.createDataFrame([(i, *row) for i, row in enumerate(listed)], "template INT, license STRING, text STRING")
+        .select("template", "license", normal_words(F.col("text")).alias("words"))
         .where(F.size("words") > 1)
-        .select("license", word_bigrams(F.col("words")).alias("wanted"))
-        .distinct()
+        .select("template", "license", word_bigrams(F.col("words")).alias("wanted"))
     )
     # 2 min(m, n) / (m + n) >= d  is the same as  n d / (2 - d) <= m <= n (2 - d) / d.
     wanted = F.size("wanted")
     least = F.ceil(wanted * (min_dice / (2 - min_dice)) - 1e-9).cast("int")
     most = F.floor(wanted * ((2 - min_dice) / min_dice) + 1e-9).cast("int")
-    own = own.select("license", "wanted", least.alias("least"), most.alias("most"))
+    own = own.select("template", "license", "wanted", least.alias("least"), most.alias("most"))
     by_size = own.select("license", "wanted", F.explode(F.sequence("least", "most")).alias("pairs"))
     longest = (own.agg(F.max("most")).first()[0] or 0) + 1
 
-    needed = sorted(set().union(*[needed_words(r["template"], min_dice) for r in templates.dropna().collect()]))
+    needed: dict[str, list[int]] = {}
+    for i, (_, template) in enumerate(listed):
+        for word in sorted(needed_words(template, min_dice)):
+            needed.setdefault(word, []).append(i)
     telling = F.array(*[F.lit(w) for w in needed]).cast("array<string>")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(
         F.arrays_overlap(normal_words(F.col("text")), telling)
@@ -325,7 +340,7 @@ def scan_licenses(
         .select("doc_id", "block", "license", dice.alias("dice"), F.lit(True).alias("whole"))
         .where(F.col("dice") >= min_dice)
     )
-    runs = matching_runs(texts, own, telling, longest, min_dice).withColumn("whole", F.lit(False))
+    runs = matching_runs(texts, own, needed, longest, min_dice).withColumn("whole", F.lit(False))
     # A run with the words of a line, a paragraph or the whole text is that block.
     blocks_found = F.collect_set(F.when(F.col("whole"), F.col("block")))
     return (
