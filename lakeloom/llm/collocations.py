@@ -19,6 +19,7 @@ import pickle
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ BEST = 2000
 
 #: Words of text that one automaton is built from, and that one range holds, about.
 SHARD_WORDS = 1_000_000
-RANGE_WORDS = 4_000_000
+RANGE_WORDS = 1_000_000
 MAX_RANGES = 20_000
 
 #: Texts from which the ends of the ranges are drawn, at most, and the longest such text.
@@ -76,7 +77,7 @@ def _chunks(text: bytes) -> Iterator[bytes]:
 def word_numbers(texts: Iterable[str | None], numbers: _Numbers) -> Iterator[np.ndarray]:
     """The numbers of all words in order, with 0 after every piece."""
     joined, size = [], 0
-    for text in [*texts, None]:
+    for text in chain(texts, [None]):
         plain = (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN)
         joined.append(plain)
         size += len(plain)
@@ -171,7 +172,8 @@ class CountAutomaton:
 def shard_automaton(words: _Numbers, numbers: Sequence[np.ndarray]) -> CountAutomaton | None:
     """The automaton of all runs in numbered text; None without words."""
     text = np.concatenate(numbers)
-    known = np.bincount(text, minlength=len(words)) > 0
+    known = np.zeros(len(words), bool)
+    known[text] = True
     used = sorted(w for w, n in words.items() if n and known[n])
     if not used:
         return None
@@ -233,7 +235,7 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = min(MAX_RANGES, max(shuffle_partitions(spark), size // (6 * RANGE_WORDS)))
+    ranges = min(MAX_RANGES, max(2 * shuffle_partitions(spark), size // (6 * RANGE_WORDS)))
     ends = spark.sparkContext.broadcast(_range_ends(texts, ranges))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
