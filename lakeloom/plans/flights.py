@@ -429,8 +429,8 @@ def setup_catalog(
 
 # Share of an airport's importance that goes on along its departures.
 DAMPING = 0.85
-# Rounds in one plan; after them the weights are checkpointed and compared.
-ROUNDS_PER_PLAN = 4
+# Rounds in one plan; after them the weights are checkpointed, scaled and compared.
+ROUNDS_PER_PLAN = 2
 
 
 def importance_frame(flights: DataFrame, airports: DataFrame, tolerance: float = 1e-7) -> DataFrame:
@@ -444,7 +444,8 @@ def importance_frame(flights: DataFrame, airports: DataFrame, tolerance: float =
     Dealing evenly scales all weights alike. So weights solve ``w = 1 + DAMPING * arriving``
     and are scaled to the sum of 1 at the end. A round brings them closer to the solution by the
     factor ``DAMPING`` at least, so the change of the last round bounds the error that is left.
-    Flights are counted per route before anything else, so rounds work on routes only.
+    What all weights have too little of in common would take longest. It is known from their sum,
+    so they are scaled by it between rounds, after which few are needed. Flights are counted per route before anything else, so rounds work on routes only.
     """
     checkpoint_root(flights.sparkSession)
     known = airports.select("airport_id").distinct()
@@ -458,7 +459,7 @@ def importance_frame(flights: DataFrame, airports: DataFrame, tolerance: float =
         (F.col("flights") / F.col("departures")).alias("share"),
     ).checkpoint()
 
-    weights = known.select("airport_id", F.lit(1.0).alias("weight"), F.lit(0.0).alias("before"))
+    weights = known.select("airport_id", F.lit(1.0).alias("weight"), F.lit(1.0).alias("before"))
     # Weights are 1 or more, so this also bounds the relative error, once more for their sum.
     enough = tolerance * (1 - DAMPING) / DAMPING / 2
     change = None
@@ -470,9 +471,15 @@ def importance_frame(flights: DataFrame, airports: DataFrame, tolerance: float =
                 "airport_id", (1 + DAMPING * F.coalesce("sum", F.lit(0.0))).alias("weight"), F.col("weight").alias("before")
             )
         weights = weights.checkpoint()
-        change, total = weights.agg(F.sum(F.abs(F.col("weight") - F.col("before"))), F.sum("weight")).first()
-        if change is None:
+        size, total, before = weights.agg(F.count(F.lit(1)), F.sum("weight"), F.sum("before")).first()
+        if not size:
             break
+        # Scaled by this, the weights before the last round would have kept their sum in it.
+        scale = size / (before - total + size)
+        weights = weights.select(
+            "airport_id", (1 + scale * (F.col("weight") - 1)).alias("weight"), (scale * F.col("before")).alias("before")
+        )
+        change, total = weights.agg(F.sum(F.abs(F.col("weight") - F.col("before"))), F.sum("weight")).first()
     return airports.join(weights, "airport_id").select(
         "airport_id", F.col("name").alias("airport_name"), (F.col("weight") / F.lit(total)).alias("importance")
     )
