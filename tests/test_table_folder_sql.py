@@ -46,8 +46,10 @@ def test_model_roundtrip_and_rejects(spark, odd, tmp_path):
         (jobs.stream_borough_counts_job, streaming_sql.STREAM_BOROUGH_COUNTS_SQL),
         (jobs.stream_staged_ingest_job, streaming_sql.STREAM_STAGED_INGEST_SQL),
         (jobs.stream_hourly_windows_job, streaming_sql.STREAM_HOURLY_WINDOWS_SQL),
+        (jobs.stream_late_trips_job, streaming_sql.STREAM_LATE_TRIPS_SQL),
+        (jobs.stream_silent_partitions_job, streaming_sql.STREAM_SILENT_PARTITIONS_SQL),
     ],
-    ids=["topic_archive", "trips_dedup", "borough_counts", "staged_ingest", "hourly_windows"],
+    ids=["topic_archive", "trips_dedup", "borough_counts", "staged_ingest", "hourly_windows", "late_trips", "silences"],
 )
 def test_streams_end_where_batch_sql_does(spark, odd, job, sql):
     assert_matches_sql(job(spark, str(odd)), odd, sql)
