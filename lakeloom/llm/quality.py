@@ -163,7 +163,9 @@ def train_on_documents(
 def quality_score(docs: DataFrame, model: QualityModel, text: str = "text") -> Column:
     """Score of every whole text of ``docs`` (double, 0 to 1).
 
-    Null and empty texts are scored like any other, by what the model knows without words.
+    Null and empty texts are scored like any other, by what the model knows without words, and
+    very long texts are read whole. Repeated rows get the same score, an empty table gives none,
+    and other columns are ignored.
     """
     shared = SharedModel(docs.sparkSession, model)
 
