@@ -4,6 +4,10 @@ Documents of low quality go, one document of each group of near duplicates stays
 are replaced in the texts, sources are mixed by weight, and the rest is cut into training
 sequences. Each stage takes ``(spark, docs, data_dir)``; ``docs`` is what the stage before
 kept, and all but the last return the columns of ``docs``.
+
+Odd rows are treated alike in all stages. A null text counts as one without words, and very
+long texts are read whole. Repeated rows are judged alike, and the second stage keeps one of
+them. An empty table stays empty, and further columns are passed on as they are.
 """
 
 from __future__ import annotations
