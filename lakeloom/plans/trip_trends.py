Trips under way: merge starts and ends once instead of twice

Symptom: borough_trips_under_way wrote 171 MB and read 219 MB of shuffle for 0.05 GB of input.
Evidence: The totals per day and the order within a day each joined, exploded, shuffled and summed all starts and ends. Spark could not share that work, as it put a null check on the day into one of the two plans only.
Fix: The check now stands in the common part, and the summed changes are partitioned once by borough and day. Totals and order both read these partitions.
Effect: at 1 GB of input CPU 419 -> 361 s, shuffle 1.43 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 1435 -> 1003 s, shuffle 7.74 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 390 -> 329 s, shuffle 1.38 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -107,14 +107,17 @@ def trips_under_way_frame(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ends = F.array(
         F.struct(F.col(PICKUP).alias("ts"), F.lit(1).alias("change")), F.struct(F.col(DROPOFF).alias("ts"), F.lit(-1).alias("change"))
     )
+    day = F.to_date("ts")
     changes = (
         kept.dropDuplicates(["trip_id"])
         .join(lookup, F.col(DROPOFF_ID) == F.col("zone_id"))
         .select(F.col("Borough").alias("borough"), F.explode(ends).alias("end"))
         .groupBy("borough", F.col("end.ts").alias("ts"))
         .agg(F.sum("end.change").alias("change"))
-        .where("change != 0")
-        .withColumn("day", F.to_date("ts"))
+        .where((F.col("change") != 0) & day.isNotNull())
+        # The days' totals and the order within each day are both worked out on these partitions.
+        .repartition("borough", day)
+        .withColumn("day", day)
     )
     in_order = Window.partitionBy("borough").orderBy("day")
     days = changes.groupBy("borough", "day").agg(F.sum("change").alias("total"), F.min("ts").alias("first")).select(

@@ -131,6 +131,10 @@ def test_trips_under_way_match_sql(spark, data_root, tmp_path):
     })
     spans = trip_trends.borough_trips_under_way(spark, str(folder)).orderBy("from_ts").collect()
     assert [r["trips"] for r in spans] == [1, 2, 1]
+    under_way = trip_trends.borough_trips_under_way(spark, str(folder))
+    under_way.collect()
+    plan = under_way._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Generate explode") == 1, "starts and ends are merged once"
     for path in (folder, data_root / "sf0.01", data_root / "odd"):
         assert_matches_sql(trip_trends.borough_trips_under_way(spark, str(path)), path, trip_trends_sql.BOROUGH_TRIPS_UNDER_WAY_SQL)
 
